@@ -1,0 +1,4 @@
+-- Ten most similar chunks per question vector (exact), ties by smaller chunk id.
+SELECT question_id, CAST(rank AS INTEGER) AS rank, chunk_id, similarity FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, chunk_id) AS rank
+  FROM (@cosine_scores@) s) WHERE rank <= 10
