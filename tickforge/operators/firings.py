@@ -119,3 +119,58 @@ def firings(labelled: DataFrame) -> DataFrame:
     all_firings = first.unionByName(late_firings).unionByName(at_end)
     per_window = Window.partitionBy(*KEY).orderBy(F.col("_at").asc_nulls_last())
     return all_firings.withColumn("firing_no", F.row_number().over(per_window)).select(*FIRING_COLUMNS)
+
+
+PARTIAL_FIELDS = ["kf", "kl", "open", "close", "high", "low", "n"]
+
+
+def partial_aggregates(prefix: str, over=None) -> list[Column]:
+    """Aggregates of a partial candle, named ``<prefix>_<field>``."""
+    o = _order()
+
+    def a(e):
+        return e.over(over) if over is not None else e
+
+    return [
+        a(F.min(o)).alias(f"{prefix}_kf"),
+        a(F.max(o)).alias(f"{prefix}_kl"),
+        a(F.min_by("price", o)).alias(f"{prefix}_open"),
+        a(F.max_by("price", o)).alias(f"{prefix}_close"),
+        a(F.max("price")).alias(f"{prefix}_high"),
+        a(F.min("price")).alias(f"{prefix}_low"),
+        a(F.count(F.lit(1))).alias(f"{prefix}_n"),
+    ]
+
+
+def candle_of(p: str) -> list[Column]:
+    """Candle columns of partial ``p``."""
+    return [
+        F.col(f"{p}_open").alias("open"),
+        F.col(f"{p}_high").alias("high"),
+        F.col(f"{p}_low").alias("low"),
+        F.col(f"{p}_close").alias("close"),
+        F.col(f"{p}_n").cast("bigint").alias("event_count"),
+        F.col(f"{p}_kf.message_id").alias("first_message_id"),
+        F.col(f"{p}_kl.message_id").alias("last_message_id"),
+    ]
+
+
+def merge_partials(p: str, q: str, out: str) -> list[Column]:
+    """Partial ``p`` merged with partial ``q``, as columns ``<out>_<field>``.
+
+    Either side may be absent (all NULL).
+    """
+    pf, qf = F.col(f"{p}_kf"), F.col(f"{q}_kf")
+    pl, ql = F.col(f"{p}_kl"), F.col(f"{q}_kl")
+    p_first = qf.isNull() | (pf.isNotNull() & (pf <= qf))
+    p_last = ql.isNull() | (pl.isNotNull() & (pl >= ql))
+    n = F.coalesce(F.col(f"{p}_n"), F.lit(0)) + F.coalesce(F.col(f"{q}_n"), F.lit(0))
+    return [
+        F.when(p_first, pf).otherwise(qf).alias(f"{out}_kf"),
+        F.when(p_last, pl).otherwise(ql).alias(f"{out}_kl"),
+        F.when(p_first, F.col(f"{p}_open")).otherwise(F.col(f"{q}_open")).alias(f"{out}_open"),
+        F.when(p_last, F.col(f"{p}_close")).otherwise(F.col(f"{q}_close")).alias(f"{out}_close"),
+        F.greatest(f"{p}_high", f"{q}_high").alias(f"{out}_high"),
+        F.least(f"{p}_low", f"{q}_low").alias(f"{out}_low"),
+        n.cast("bigint").alias(f"{out}_n"),
+    ]

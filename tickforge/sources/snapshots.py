@@ -64,3 +64,21 @@ class SnapshotStore:
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(posixpath.join(self.version_path(batch), name))
+
+
+def read_appended(store: SnapshotStore, name: str, schema: str) -> DataFrame:
+    """Rows of an append-only table over every committed batch.
+
+    Each batch writes its rows (with a ``batch_id`` column) under its own
+    version folder; rows of batches that were written but never committed
+    are left out.
+    """
+    spark = store.spark
+    committed = store._log().select("batch_id")
+    try:
+        rows = spark.read.schema(schema).parquet(posixpath.join(store.root, "v*", name))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    return rows.join(committed, "batch_id", "left_semi")
