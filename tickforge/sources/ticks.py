@@ -31,10 +31,6 @@ TICK_COLUMNS = ["arrival_id", "message_id", "symbol", "price", "event_time", "vo
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(_doc, '$.{name}')")
-
-
 def _kind(name: str) -> Column:
     """Variant type name of a payload field, NULL when the field is absent."""
     return F.expr(f"schema_of_variant(variant_get(_doc, '$.{name}'))")
@@ -53,38 +49,38 @@ def parse_tick_records(raw: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for records that become ticks.  Downstream
     ``decoded_ticks`` and ``rejected_ticks`` split this one pass.
+
+    The value is parsed once into a VARIANT and the fields are extracted
+    inside a one-row ``inline`` generator.  A filter on the result (such as
+    ``reason IS NULL``) cannot be pushed below a generator, so the optimizer
+    never copies the JSON parse into the filter once per referenced field.
     """
-    doc = raw.withColumn("_doc", F.expr("try_parse_json(value)"))
-    doc = doc.withColumn("_is_object", F.expr("schema_of_variant(_doc)").startswith("OBJECT"))
+    doc = raw.select(*raw.columns, F.expr("try_parse_json(value)").alias("_doc"))
+    is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
     mid_kind, sym_kind, price_kind = _kind("message_id"), _kind("symbol"), _kind("price")
     vol_kind, time_kind = _kind("volume"), _kind("event_time")
-    message_id = F.when(_is_integer(mid_kind), F.expr("try_variant_get(_doc, '$.message_id', 'bigint')"))
-    symbol = F.when(sym_kind == "STRING", F.expr("variant_get(_doc, '$.symbol', 'string')"))
-    price = F.when(_is_number(price_kind), F.expr("try_variant_get(_doc, '$.price', 'double')"))
-    volume = F.when(_is_integer(vol_kind), F.expr("try_variant_get(_doc, '$.volume', 'int')"))
-    time_text = F.when(time_kind == "STRING", F.expr("variant_get(_doc, '$.event_time', 'string')"))
-    parsed = doc.select(
-        "*",
-        F.when(F.col("_is_object"), message_id).alias("message_id"),
-        F.when(F.col("_is_object"), symbol).alias("symbol"),
-        F.when(F.col("_is_object"), price).alias("price"),
-        F.when(F.col("_is_object"), volume).alias("volume"),
-        F.when(F.col("_is_object"), time_text).alias("event_time_text"),
+    fields = F.struct(
+        is_object.alias("_is_object"),
+        F.when(_is_integer(mid_kind), F.expr("try_variant_get(_doc, '$.message_id', 'bigint')")).alias("message_id"),
+        F.when(sym_kind == "STRING", F.expr("try_variant_get(_doc, '$.symbol', 'string')")).alias("symbol"),
+        F.when(_is_number(price_kind), F.expr("try_variant_get(_doc, '$.price', 'double')")).alias("price"),
+        F.when(_is_integer(vol_kind), F.expr("try_variant_get(_doc, '$.volume', 'int')")).alias("volume"),
+        F.when(time_kind == "STRING", F.expr("try_variant_get(_doc, '$.event_time', 'string')")).alias(
+            "event_time_text"
+        ),
     )
+    parsed = doc.select(*raw.columns, F.inline(F.array(fields)))
+    ok = F.col("_is_object")
     payload_time = parse_iso_instant(F.col("event_time_text"))
     reason = (
-        F.when(F.col("_doc").isNull() | ~F.coalesce(F.col("_is_object"), F.lit(False)), "not_json")
+        F.when(~ok, "not_json")
         .when(F.col("message_id").isNull(), "no_message_id")
         .when(F.col("symbol").isNull() | (F.col("symbol") == ""), "no_symbol")
         .when(F.col("price").isNull(), "no_price")
     )
     return parsed.select(
-        *[c for c in raw.columns],
-        "message_id",
-        "symbol",
-        "price",
-        "volume",
-        "event_time_text",
+        *raw.columns,
+        *[F.when(ok, F.col(c)).alias(c) for c in ("message_id", "symbol", "price", "volume", "event_time_text")],
         F.coalesce(payload_time, F.col("record_ts")).alias("event_time"),
         F.when(payload_time.isNotNull(), "payload").otherwise("record").alias("time_source"),
         reason.alias("reason"),
