@@ -46,3 +46,26 @@ def test_cosine_worked_case(spark):
     assert abs(all_pairs[3] - 0.7071067811865475) < 1e-15 and all_pairs[5] == -1.0
     top = [(r["rank"], r["candidate_id"]) for r in cosine_pairs(q, c, k=2).orderBy("rank").collect()]
     assert top == [(1, 1), (2, 2)]
+
+
+def test_stored_files_read_back(spark):
+    from pyspark.sql import functions as F
+
+    from tickforge.sources.connectors import read_object_files
+    from tickforge.sources.documents import current_objects
+    from tickforge.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    written = documents.document_store_write(spark, root)
+    target_rows = written.collect()
+    assert len(target_rows) == documents.document_latest_versions(spark, root).count()
+    # Find the folder the job wrote to from one stored file, then compare bytes.
+    objects = current_objects(read_table(spark, root, "doc_objects")).select("bucket", "object_key", "body")
+    base = spark.conf.get("spark.checkpoint.dir")
+    import glob
+    import os
+
+    folders = sorted(glob.glob(os.path.join(base, "tickforge", "document_store-*", "objects")), key=os.path.getmtime)
+    back = read_object_files(spark, folders[-1])
+    nonempty = objects.filter(F.length("body") > 0)
+    assert back.exceptAll(nonempty).count() == 0 and nonempty.exceptAll(back).count() == 0

@@ -42,9 +42,12 @@ class SnapshotStore:
     def version_path(self, batch_id: int) -> str:
         return posixpath.join(self.root, f"v{batch_id:012d}")
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
-        """Write ``tables`` as batch ``batch_id``; False if already committed."""
-        if self.is_committed(batch_id):
+    def commit(self, batch_id: int, tables: dict[str, DataFrame], checked: bool = False) -> bool:
+        """Write ``tables`` as batch ``batch_id``; False if already committed.
+
+        ``checked`` skips the lookup when the caller has just made it.
+        """
+        if not checked and self.is_committed(batch_id):
             return False
         version = self.version_path(batch_id)
         for name, df in tables.items():

@@ -252,6 +252,7 @@ class CandleStream:
             .withColumn("s_fired", F.col("s_fired") | F.col("_nf").isNotNull())
             .withColumn("s_nfire", (F.col("s_nfire") + F.coalesce(F.col("_nf"), F.lit(0))).cast("int"))
             .filter(F.col("n_n") > 0)
+            .persist()
         )
         if end_of_input or m_new is None:
             closes = F.lit(bool(end_of_input))
@@ -303,13 +304,14 @@ class CandleStream:
                 "windows": still_open,
                 "progress": progress,
             },
+            checked=True,
         )
         if self.print_alerts:
             alerts = batch_firings.withColumn("_pct", pct).filter(
                 C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
             ).select(C.alert_text(F.col("symbol"), F.col("_pct")).alias("alert"))
             C.print_lines(alerts, "alert")
-        for df in (parsed, reach, labelled, wins, batch_firings, with_ids):
+        for df in (parsed, reach, labelled, wins, batch_firings, with_ids, merged):
             df.unpersist()
 
     # --------------------------------------------------------------- results
