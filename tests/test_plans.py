@@ -25,7 +25,7 @@ def test_dashboard_limit_is_a_top_n(spark):
     assert "TakeOrderedAndProject" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_upsert_shuffles_by_key_once_per_side(spark):
+def test_upsert_splits_keys_into_blocks(spark):
     from pyspark.sql import functions as F
     from tickforge.operators.merge import guarded_merge
     from tickforge.sources.tables import read_table
@@ -33,4 +33,10 @@ def test_upsert_shuffles_by_key_once_per_side(spark):
     root = data_dir("sf0.01")
     df = guarded_merge(read_table(spark, root, "ohlc_results"), read_table(spark, root, "candle_firings"),
                        [F.col("fired_at"), F.col("firing_id")])
-    assert _plan(df).count("Exchange hashpartitioning(symbol") == 1
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    # One range shuffle feeds the segmented scan; its two other consumers
+    # (block heads and tails) reuse it.  Rows are then hashed by key once
+    # for the aggregation; no window partitions the candidates by key.
+    assert final.count("ReusedExchange") == 2
+    assert final.count("Exchange rangepartitioning(_blk") == 3

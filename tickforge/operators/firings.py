@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators.lateness import DROPPED, LATE, ON_TIME, key_ident
+from tickforge.operators.sequencing import segmented_scan
 
 KEY = ["symbol", "window_start", "window_end"]
 FIRING_COLUMNS = [
@@ -117,8 +118,10 @@ def firings(labelled: DataFrame) -> DataFrame:
         *KEY, *_candle_from("p", "q"), F.col("arrival_id").alias("trigger_arrival_id"), F.col("_a").alias("_at")
     )
     all_firings = first.unionByName(late_firings).unionByName(at_end)
-    per_window = Window.partitionBy(*KEY).orderBy(F.col("_at").asc_nulls_last())
-    return all_firings.withColumn("firing_no", F.row_number().over(per_window)).select(*FIRING_COLUMNS)
+    numbered = segmented_scan(
+        all_firings, KEY, [F.col("_at").isNull(), F.col("_at")], {"firing_no": ("count", None, True)}
+    )
+    return numbered.withColumn("firing_no", F.col("firing_no").cast("int")).select(*FIRING_COLUMNS)
 
 
 PARTIAL_FIELDS = ["kf", "kl", "open", "close", "high", "low", "n"]

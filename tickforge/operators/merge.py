@@ -2,9 +2,10 @@
 
 Stored tables are Parquet folders, which have no keys or ``MERGE``; these
 operators compute the merged table as a DataFrame, and the jobs write it to
-a new folder.  Both policies shuffle once by ``(symbol, window_start)``:
-the stored row and the key's firings meet in one window partition, which
-holds one stored row plus that key's few firings.
+a new folder.  Neither policy gathers a whole key in one task: the
+guarded rule runs a segmented scan (a hot key is split over several
+blocks) and then aggregates per key with map-side partial aggregation;
+the replace rule is a single aggregation.
 
 ``guarded`` applies each firing in order with the upsert rule: a new key
 inserts the firing; an existing row is updated only when both last message
@@ -29,6 +30,7 @@ from tickforge.config import ANOMALY_DATACENTER, ANOMALY_MACHINE
 from tickforge.functions.formatting import storage_pct, storage_price
 from tickforge.functions.ids import SEQUENCE_PER_MS, pack_id
 from tickforge.operators.candles import change_pct, is_anomaly
+from tickforge.operators.sequencing import segmented_scan
 
 KEY = ["symbol", "window_start"]
 STORED = [
@@ -82,15 +84,25 @@ def guarded_merge(
     order: Sequence[Column],
     created_at: Column | None = None,
 ) -> DataFrame:
-    """Stored candles after applying ``firings`` in ``order`` per key."""
+    """Stored candles after applying ``firings`` in ``order`` per key.
+
+    Per candidate (the stored row first, then the firings in order), a
+    segmented scan gives its position, the key's initial last ID and the
+    last non-NULL last ID before it; the result is then one aggregation per
+    key with map-side partial aggregation.  No step holds a whole key in
+    one task.
+    """
     now = created_at if created_at is not None else F.current_timestamp()
     cand = _candidates(stored, firings, order)
-    by_key = Window.partitionBy(*KEY).orderBy(*_sequence(len(order)))
-    cand = cand.withColumn("_rn", F.row_number().over(by_key))
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cand = cand.withColumn("_init_last", F.first("last_message_id").over(whole)).withColumn(
-        "_prev_last", F.last("last_message_id", ignorenulls=True).over(before)
+    scanned = segmented_scan(
+        cand,
+        KEY,
+        _sequence(len(order)),
+        {
+            "_rn": ("count", None, True),
+            "_init_last": ("first", "last_message_id", True),
+            "_prev_last": ("last", "last_message_id", False),
+        },
     )
     kept = (
         (F.col("_rn") > 1)
@@ -98,7 +110,7 @@ def guarded_merge(
         & F.col("last_message_id").isNotNull()
         & (F.col("last_message_id") != F.col("_prev_last"))
     )
-    cand = cand.withColumn("_kept", kept).withColumn("_krn", F.when(F.col("_kept"), F.col("_rn")))
+    cand = scanned.withColumn("_kept", kept).withColumn("_krn", F.when(F.col("_kept"), F.col("_rn")))
 
     def init(c: str) -> Column:
         return F.min_by(c, "_rn")
@@ -140,6 +152,13 @@ def guarded_merge(
     )
 
 
+def _negated(c: Column, dtype) -> Column:
+    """An order column turned around so that larger means earlier."""
+    from pyspark.sql.types import TimestampType
+
+    return -F.unix_micros(c) if isinstance(dtype, TimestampType) else -c
+
+
 def replace_merge(
     stored: DataFrame,
     firings: DataFrame,
@@ -149,21 +168,29 @@ def replace_merge(
     """Per key, the candidate with the largest count; ties keep the earliest.
 
     A NULL count loses to any number.  ``created_at`` is the stored row's
-    when one exists.
+    when one exists.  One aggregation per key: the winner is the ``max_by``
+    of a rank that puts a larger count first and, among equal counts, the
+    earlier candidate (stored row, then firings in order); Spark combines
+    partial winners on the map side.
     """
     now = created_at if created_at is not None else F.current_timestamp()
     cand = _candidates(stored, firings, order)
-    by_key = Window.partitionBy(*KEY)
-    best = Window.partitionBy(*KEY).orderBy(F.col("event_count").desc_nulls_last(), *_sequence(len(order)))
-    cand = cand.withColumn(
-        "_stored_created", F.max(F.when(F.col("_src") == 0, F.col("created_at"))).over(by_key)
-    ).withColumn(
-        "_has_stored", F.max(F.when(F.col("_src") == 0, F.lit(1))).over(by_key).isNotNull()
+    rank = F.struct(
+        F.col("event_count").isNotNull().alias("has_count"),
+        F.coalesce(F.col("event_count"), F.lit(0)).alias("count"),
+        (-F.col("_src")).alias("src"),
+        *[_negated(F.col(f"_o{i}"), cand.schema[f"_o{i}"].dataType).alias(f"o{i}") for i in range(len(order))],
+    )
+    values = [c for c in STORED[:-1] if c not in KEY]
+    chosen = cand.groupBy(*KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w"),
+        F.max(F.when(F.col("_src") == 0, F.col("created_at"))).alias("_stored_created"),
+        F.max(F.when(F.col("_src") == 0, F.lit(1))).alias("_has_stored"),
     )
-    top = cand.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1)
-    return top.select(
-        *STORED[:-1],
-        F.when(F.col("_has_stored"), F.col("_stored_created")).otherwise(now).alias("created_at"),
+    return chosen.select(
+        *KEY,
+        *[F.col(f"_w.{c}").alias(c) for c in values],
+        F.when(F.col("_has_stored").isNotNull(), F.col("_stored_created")).otherwise(now).alias("created_at"),
     )
 
 
@@ -178,30 +205,30 @@ def time_ordered_ids(
     """Assign one generator's IDs to ``rows`` in (``ms``, ``*order``) order.
 
     ``slot = max(ms * 4096, previous slot + 1)``, optionally starting after
-    ``after_slot``.  Rows are grouped by millisecond: a group's first slot
-    follows from a prefix over the (small) table of distinct milliseconds,
-    and rows inside a millisecond are numbered by a window partitioned by
-    that millisecond.  Adds ``_slot``, ``id_ms`` and ``id``.
+    ``after_slot``: a segmented scan over the whole order (split into
+    blocks, so many rows in one millisecond never meet in one task).  Adds
+    ``_slot``, ``id_ms`` and ``id``.
     """
-    tagged = rows.withColumn("_ms", ms)
-    groups = tagged.groupBy("_ms").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.orderBy("_ms").rowsBetween(Window.unboundedPreceding, 0)
-    groups = groups.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    groups = groups.withColumn(
-        "_pm", F.max(F.col("_ms") * F.lit(SEQUENCE_PER_MS) - F.col("_start")).over(upto)
+    tagged = rows.withColumn("_ms", ms.cast("bigint"))
+    scanned = segmented_scan(
+        tagged,
+        [],
+        [F.col("_ms"), *order],
+        {
+            "_slot": ("slot", F.col("_ms") * F.lit(SEQUENCE_PER_MS), True),
+            "_pos": ("count", None, True),
+        },
     )
+    slot = F.col("_slot")
     if after_slot is not None:
-        groups = groups.withColumn("_pm", F.greatest("_pm", after_slot + F.lit(1)))
-    inside = Window.partitionBy("_ms").orderBy(*order)
-    numbered = tagged.withColumn("_r", F.row_number().over(inside) - 1)
-    slot = F.col("_start") + F.col("_r") + F.col("_pm")
-    out = numbered.join(groups.select("_ms", "_start", "_pm"), "_ms").withColumn("_slot", slot)
+        # Starting after a slot s: slot_i = max(v-run slot, position + s).
+        slot = F.greatest(slot, F.col("_pos") + after_slot)
+    out = scanned.withColumn("_slot", slot.cast("bigint")).drop("_pos", "_ms")
     id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
     return out.withColumn("id_ms", id_ms).withColumn(
         "id",
         pack_id(id_ms, F.lit(datacenter), F.lit(machine), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
-    ).drop("_ms", "_start", "_pm", "_r")
+    )
 
 
 def firing_anomalies(firings: DataFrame) -> DataFrame:

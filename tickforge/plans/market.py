@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickforge.config import new_run_dir, shared_dir, use_utc
 from tickforge.operators import candles as C
-from tickforge.operators.sequencing import sequence_in_blocks
+from tickforge.operators.sequencing import sequence_numbers
 from tickforge.sources.tables import CANDLE_TABLE_SCHEMA, read_table
 from tickforge.sources.ticks import (
     decoded_ticks,
@@ -149,8 +149,8 @@ def tick_envelopes(t: DataFrame) -> DataFrame:
     that reads back as the same double, the event time in UTC with
     microseconds only when non-zero, and the volume (``null`` kept).
     ``seq`` numbers a symbol's envelopes in (event_time, message_id,
-    arrival_id) order, computed per minute block so a hot symbol is not
-    numbered in one task.
+    arrival_id) order with a segmented scan, so a hot symbol is numbered
+    in several tasks.
     """
     us = F.unix_micros("event_time") % F.lit(1000000)
     time_text = F.concat(
@@ -167,10 +167,9 @@ def tick_envelopes(t: DataFrame) -> DataFrame:
         F.col("symbol").alias("key"),
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"),
     )
-    minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
-    return sequence_in_blocks(
-        env, ["key"], ["event_time", "message_id", "arrival_id"], minute, "seq"
-    ).select("arrival_id", "key", "value", "seq")
+    return sequence_numbers(env, ["key"], ["event_time", "message_id", "arrival_id"], "seq").select(
+        "arrival_id", "key", "value", "seq"
+    )
 
 
 def publish_envelopes(envelopes: DataFrame, path: str, partitions: int | None = None) -> None:
