@@ -42,12 +42,12 @@ from tickforge.config import (
     WATERMARK_DELAY_SECONDS,
 )
 from tickforge.functions.formatting import storage_pct, storage_price
-from tickforge.functions.ids import SEQUENCE_PER_MS, id_datacenter, id_machine, id_sequence, id_timestamp_ms
+from tickforge.functions.ids import SEQUENCE_PER_MS, id_datacenter, id_machine, id_sequence, id_timestamp_ms, pack_id
 from tickforge.functions.timekeys import micros
 from tickforge.operators import candles as C
 from tickforge.operators.firings import candle_of, merge_partials, partial_aggregates
 from tickforge.operators.lateness import DROPPED, LATE, ON_TIME, arrival_key, first_arrivals, key_ident
-from tickforge.operators.merge import guarded_merge, time_ordered_ids
+from tickforge.operators.merge import guarded_merge
 from tickforge.sources.snapshots import SnapshotStore, read_appended
 from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, RAW_TICK_SCHEMA
 from tickforge.sources.ticks import TICK_COLUMNS, parse_tick_records
@@ -164,6 +164,8 @@ class CandleStream:
         parsed = parse_tick_records(raw).persist()
         ticks = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
         rejects = parsed.filter(F.col("reason").isNotNull()).select("arrival_id", "reason", "value", "record_ts")
+        # Decode once: this first action fills the cache every later step reads.
+        m_batch = ticks.agg(F.max("event_time").alias("m")).first()["m"]
 
         w, fire_us, close_us = F.lit(self.w_us), F.lit(self.fire_us), F.lit(self.close_us)
         t = (
@@ -243,7 +245,6 @@ class CandleStream:
         ).drop("_at", "s_nfire").persist()
 
         # New state: merge everything kept; close windows past delay + lateness.
-        m_batch = ticks.agg(F.max("event_time").alias("m")).first()["m"]
         m_new = max([x for x in (m_prev, m_batch) if x is not None], default=None)
         counts = batch_firings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_nf"))
         merged = (
@@ -268,15 +269,20 @@ class CandleStream:
         pct = C.change_pct(F.col("open"), F.col("close"))
         qualifying = batch_firings.withColumn("_pct", pct).filter(
             C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
-        ).withColumn("detected_at", F.current_timestamp())
-        after = F.lit(last_slot).cast("bigint") if last_slot is not None else None
-        with_ids = time_ordered_ids(
-            qualifying,
-            F.floor(micros(F.col("detected_at")) / F.lit(1000)),
-            [F.col("window_start"), F.col("symbol"), F.col("firing_no")],
-            ANOMALY_DATACENTER,
-            ANOMALY_MACHINE,
-            after,
+        ).withColumn("detected_at", F.current_timestamp()).persist()
+        # Every anomaly of a batch shares the batch's detection millisecond,
+        # so slots are consecutive from max(ms * 4096, last slot + 1); the
+        # numbering window covers one micro-batch's anomalies only.
+        ms = F.floor(micros(F.col("detected_at")) / F.lit(1000)).cast("bigint")
+        first_slot = ms * F.lit(SEQUENCE_PER_MS)
+        if last_slot is not None:
+            first_slot = F.greatest(first_slot, F.lit(last_slot + 1).cast("bigint"))
+        in_batch = Window.orderBy("window_start", "symbol", "firing_no")
+        with_ids = qualifying.withColumn("_slot", first_slot + F.row_number().over(in_batch) - 1)
+        id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
+        with_ids = with_ids.withColumn("id_ms", id_ms).withColumn(
+            "id",
+            pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
         ).persist()
         new_anomalies = with_ids.select(
             "id",
@@ -311,7 +317,7 @@ class CandleStream:
                 C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
             ).select(C.alert_text(F.col("symbol"), F.col("_pct")).alias("alert"))
             C.print_lines(alerts, "alert")
-        for df in (parsed, reach, labelled, wins, batch_firings, with_ids, merged):
+        for df in (parsed, reach, labelled, wins, batch_firings, with_ids, merged, qualifying):
             df.unpersist()
 
     # --------------------------------------------------------------- results
