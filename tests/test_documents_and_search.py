@@ -17,7 +17,6 @@ JOBS = {
     "vector_quality_audit": search.vector_quality_audit,
     "cosine_scores": search.cosine_scores,
     "vector_topk": search.vector_topk,
-    "approx_vector_topk": search.approx_vector_topk,
     "search_hit_report": search.search_hit_report,
     "shared_embedding_topk": search.shared_embedding_topk,
 }
@@ -69,3 +68,27 @@ def test_stored_files_read_back(spark):
     back = read_object_files(spark, folders[-1])
     nonempty = objects.filter(F.length("body") > 0)
     assert back.exceptAll(nonempty).count() == 0 and nonempty.exceptAll(back).count() == 0
+
+
+def test_approximate_search_keeps_its_recall(spark):
+    from pyspark.sql import functions as F
+
+    from tickforge.operators.ann import _recall
+    from tickforge.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    approx = search.approx_vector_topk(spark, root).withColumnRenamed("question_id", "query_id").withColumnRenamed(
+        "chunk_id", "candidate_id"
+    )
+    questions = search._questions(spark, root)
+    exact = cosine_pairs(questions, search._chunks(spark, root), k=10)
+    assert _recall(approx, exact) >= 0.9
+    per_question = approx.groupBy("query_id").count().select(F.min("count"), F.max("count")).first()
+    assert tuple(per_question) == (10, 10)
+    assert approx.count() == 10 * questions.filter(F.col("vec").isNotNull()).count()
+    # Each returned similarity is the true cosine of that chunk.
+    all_pairs = cosine_pairs(questions, search._chunks(spark, root), k=None)
+    joined = approx.join(all_pairs.withColumnRenamed("similarity", "true_sim"), ["query_id", "candidate_id"])
+    assert joined.filter(F.abs(F.col("similarity") - F.col("true_sim")) > 1e-9).count() == 0
+    assert joined.count() == approx.count()
+    assert read_table(spark, root, "chunk_vectors").count() > 0
