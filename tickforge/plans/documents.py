@@ -66,38 +66,48 @@ def chunk_embed(spark: SparkSession, root: str) -> DataFrame:
     return embed_chunks(sentence_chunks(spark, root)).select("doc_key", "chunk_pos", "content", "embedding")
 
 
+def append_to_vector_table(existing: DataFrame, appended: DataFrame, folder: str) -> DataFrame:
+    """Append rows to the vector table's append folder; return the whole table.
+
+    Existing rows are never rewritten: new rows land in ``folder`` with
+    append mode, and the table reads as the existing rows plus that folder.
+    """
+    appended.write.mode("append").parquet(folder)
+    added = existing.sparkSession.read.schema(CHUNK_VECTOR_SCHEMA).parquet(folder)
+    return existing.unionByName(added)
+
+
 def vector_append(spark: SparkSession, root: str) -> DataFrame:
     """Embedded chunks appended under serial IDs after the current maximum.
 
     Returns the appended rows; chunks whose embedding lacks exactly 384
-    values are written to a rejects folder.
+    values are written to a rejects folder with their chunk.
     """
     shared_dir(spark)
     run = new_run_dir(spark, "vector_append")
     existing = read_table(spark, root, "chunk_vectors")
     appended, rejected = append_vectors(existing, chunk_embed(spark, root), EMBEDDING_DIM)
     rejected.write.mode("append").parquet(posixpath.join(run, "rejected"))
-    return appended
+    folder = posixpath.join(run, "chunk_vectors_appended")
+    append_to_vector_table(existing, appended, folder)
+    return spark.read.schema(CHUNK_VECTOR_SCHEMA).parquet(folder)
 
 
 def document_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Read, chunk, embed and append every current document to the vector table.
 
-    The vector table is copied once to the job's folder, the new chunks are
-    appended there, and the whole table is returned.
+    Undecodable documents and chunks with a wrong-sized embedding are
+    quarantined; new rows are appended after the table's largest ID and the
+    whole table (existing rows untouched, plus the new ones) is returned.
     """
     shared_dir(spark)
     run = new_run_dir(spark, "document_index")
-    table = posixpath.join(run, "chunk_vectors")
     existing = read_table(spark, root, "chunk_vectors")
-    existing.write.mode("overwrite").parquet(table)
-    current = spark.read.schema(CHUNK_VECTOR_SCHEMA).parquet(table)
     docs = read_documents(spark, root, posixpath.join(run, "quarantine"))
     chunks = embed_chunks(split_chunks(docs, ["doc_key"]))
-    appended, rejected = append_vectors(current, chunks, EMBEDDING_DIM)
+    appended, rejected = append_vectors(existing, chunks, EMBEDDING_DIM)
     rejected.write.mode("append").parquet(posixpath.join(run, "rejected"))
-    appended.write.mode("append").parquet(table)
-    return spark.read.schema(CHUNK_VECTOR_SCHEMA).parquet(table)
+    return append_to_vector_table(existing, appended, posixpath.join(run, "chunk_vectors_appended"))
 
 
 def chunk_duplicates(spark: SparkSession, root: str) -> DataFrame:
