@@ -25,8 +25,12 @@ def test_dashboard_limit_is_a_top_n(spark):
     assert "TakeOrderedAndProject" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_upsert_splits_keys_into_blocks(spark):
+def test_upsert_splits_keys_into_blocks(spark, monkeypatch):
     from pyspark.sql import functions as F
+
+    import tickforge.operators.sequencing as sequencing
+
+    monkeypatch.setattr(sequencing, "MIN_ROWS_PER_BLOCK", 50)
     from tickforge.operators.merge import guarded_merge
     from tickforge.sources.tables import read_table
 
