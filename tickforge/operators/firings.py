@@ -13,9 +13,9 @@ behaves as follows:
 
 Candles are built from mergeable partials (first and last order key with
 their price and ID, high, low, count): the on-time partial is one
-aggregate, late ticks get a running partial in arrival order, and a
-late firing is the merge of the two.  Only late ticks, a small share of
-the feed, go through a running window.
+aggregate, late ticks get a running partial in arrival order (segmented
+scans, see ``late_running_partials``), and a late firing is the merge of
+the two.
 """
 
 from __future__ import annotations
@@ -111,9 +111,10 @@ def firings(labelled: DataFrame) -> DataFrame:
         *KEY, *_candle_from("p"), F.lit(None).cast("bigint").alias("trigger_arrival_id"),
         F.lit(None).cast(labelled.schema["_a"].dataType).alias("_at"),
     )
-    running = Window.partitionBy(*KEY).orderBy("_a").rowsBetween(Window.unboundedPreceding, 0)
-    late = kept.filter(F.col("label") == LATE).select(*KEY, "arrival_id", "_a", *_partial_exprs(running))
-    late = _prefixed(late, "q", KEY + ["arrival_id", "_a"])
+    late = late_running_partials(
+        kept.filter(F.col("label") == LATE).select(*KEY, "arrival_id", "_a", "event_time", "message_id", "price"),
+        KEY,
+    )
     late_firings = late.join(on_time.drop("_fire_first"), KEY, "left").select(
         *KEY, *_candle_from("p", "q"), F.col("arrival_id").alias("trigger_arrival_id"), F.col("_a").alias("_at")
     )
@@ -127,6 +128,45 @@ def firings(labelled: DataFrame) -> DataFrame:
 PARTIAL_FIELDS = ["kf", "kl", "open", "close", "high", "low", "n"]
 
 
+def late_running_partials(late: DataFrame, keys: list[str], prefix: str = "q") -> DataFrame:
+    """Per late tick, the partial candle of its window's late ticks so far.
+
+    "So far" is arrival order (``_a``); first and last are by event order.
+    Two segmented scans give each tick its event-order position in the
+    window, then, along arrivals, the running count, high, low and the
+    smallest and largest event position seen; two equi-joins fetch the
+    first and last ticks' order keys and prices.  No window function holds
+    a whole candle key.
+    """
+    ranked = segmented_scan(
+        late, keys, ["event_time", "message_id", "arrival_id"], {"_ev_pos": ("count", None, True)}
+    )
+    running = segmented_scan(
+        ranked,
+        keys,
+        ["_a"],
+        {
+            f"{prefix}_n": ("count", None, True),
+            f"{prefix}_high": ("max", "price", True),
+            f"{prefix}_low": ("min", "price", True),
+            "_pmin": ("min", "_ev_pos", True),
+            "_pmax": ("max", "_ev_pos", True),
+        },
+    )
+    lookup = ranked.select(*keys, "_ev_pos", _order().alias("_k"), "price")
+    first = lookup.select(
+        *keys, F.col("_ev_pos").alias("_pmin"), F.col("_k").alias(f"{prefix}_kf"), F.col("price").alias(f"{prefix}_open")
+    )
+    last = lookup.select(
+        *keys, F.col("_ev_pos").alias("_pmax"), F.col("_k").alias(f"{prefix}_kl"), F.col("price").alias(f"{prefix}_close")
+    )
+    return (
+        running.join(first, [*keys, "_pmin"])
+        .join(last, [*keys, "_pmax"])
+        .drop("_pmin", "_pmax", "_ev_pos", "event_time", "message_id", "price")
+    )
+
+
 def partial_aggregates(prefix: str, over=None) -> list[Column]:
     """Aggregates of a partial candle, named ``<prefix>_<field>``."""
     o = _order()
