@@ -20,7 +20,7 @@ the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.operators.lateness import DROPPED, LATE, ON_TIME, key_ident
@@ -47,76 +47,30 @@ def _order() -> Column:
     return F.struct("event_time", "message_id", "arrival_id")
 
 
-def _partial_exprs(over=None):
-    o = _order()
-
-    def a(e):
-        return e.over(over) if over is not None else e
-
-    return [
-        a(F.min(o)).alias("_kf"),
-        a(F.max(o)).alias("_kl"),
-        a(F.min_by("price", o)).alias("_open"),
-        a(F.max_by("price", o)).alias("_close"),
-        a(F.max("price")).alias("_high"),
-        a(F.min("price")).alias("_low"),
-        a(F.count(F.lit(1))).alias("_n"),
-    ]
-
-
-def _candle_from(p: str, q: str | None = None) -> list[Column]:
-    """Candle columns from partial ``p``, merged with partial ``q`` if given."""
-    if q is None:
-        return [
-            F.col(f"{p}_open").alias("open"),
-            F.col(f"{p}_high").alias("high"),
-            F.col(f"{p}_low").alias("low"),
-            F.col(f"{p}_close").alias("close"),
-            F.col(f"{p}_n").alias("event_count"),
-            F.col(f"{p}_kf.message_id").alias("first_message_id"),
-            F.col(f"{p}_kl.message_id").alias("last_message_id"),
-        ]
-    pf, qf = F.col(f"{p}_kf"), F.col(f"{q}_kf")
-    pl, ql = F.col(f"{p}_kl"), F.col(f"{q}_kl")
-    p_first = qf.isNull() | (pf.isNotNull() & (pf <= qf))
-    p_last = ql.isNull() | (pl.isNotNull() & (pl >= ql))
-    return [
-        F.when(p_first, F.col(f"{p}_open")).otherwise(F.col(f"{q}_open")).alias("open"),
-        F.greatest(f"{p}_high", f"{q}_high").alias("high"),
-        F.least(f"{p}_low", f"{q}_low").alias("low"),
-        F.when(p_last, F.col(f"{p}_close")).otherwise(F.col(f"{q}_close")).alias("close"),
-        (F.coalesce(F.col(f"{p}_n"), F.lit(0)) + F.coalesce(F.col(f"{q}_n"), F.lit(0))).alias("event_count"),
-        F.when(p_first, pf.getField("message_id")).otherwise(qf.getField("message_id")).alias("first_message_id"),
-        F.when(p_last, pl.getField("message_id")).otherwise(ql.getField("message_id")).alias("last_message_id"),
-    ]
-
-
-def _prefixed(df: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
-    return df.select(*keep, *[F.col(c).alias(prefix + c) for c in df.columns if c.startswith("_") and c not in keep])
-
-
 def firings(labelled: DataFrame) -> DataFrame:
     """Every firing of every window, numbered per window.
 
     ``labelled`` comes from ``label_lateness`` over decoded ticks.
     """
     kept = labelled.filter(F.col("label") != DROPPED)
-    on_time = kept.filter(F.col("label") == ON_TIME).groupBy(*KEY, "_fire_first").agg(*_partial_exprs())
-    on_time = _prefixed(on_time, "p", KEY + ["_fire_first"])
+    on_time = kept.filter(F.col("label") == ON_TIME).groupBy(*KEY, "_fire_first").agg(*partial_aggregates("p"))
     first = on_time.filter(F.col("_fire_first").isNotNull()).select(
-        *KEY, *_candle_from("p"), key_ident(F.col("_fire_first")).alias("trigger_arrival_id"),
+        *KEY, *candle_of("p"), key_ident(F.col("_fire_first")).alias("trigger_arrival_id"),
         F.col("_fire_first").alias("_at"),
     )
     at_end = on_time.filter(F.col("_fire_first").isNull()).select(
-        *KEY, *_candle_from("p"), F.lit(None).cast("bigint").alias("trigger_arrival_id"),
+        *KEY, *candle_of("p"), F.lit(None).cast("bigint").alias("trigger_arrival_id"),
         F.lit(None).cast(labelled.schema["_a"].dataType).alias("_at"),
     )
     late = late_running_partials(
         kept.filter(F.col("label") == LATE).select(*KEY, "arrival_id", "_a", "event_time", "message_id", "price"),
         KEY,
     )
-    late_firings = late.join(on_time.drop("_fire_first"), KEY, "left").select(
-        *KEY, *_candle_from("p", "q"), F.col("arrival_id").alias("trigger_arrival_id"), F.col("_a").alias("_at")
+    merged = late.join(on_time.drop("_fire_first"), KEY, "left").select(
+        *KEY, "arrival_id", "_a", *merge_partials("p", "q", "f")
+    )
+    late_firings = merged.select(
+        *KEY, *candle_of("f"), F.col("arrival_id").alias("trigger_arrival_id"), F.col("_a").alias("_at")
     )
     all_firings = first.unionByName(late_firings).unionByName(at_end)
     numbered = segmented_scan(
