@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickforge.config import new_run_dir, shared_dir, use_utc
 from tickforge.operators import candles as C
 from tickforge.operators.sequencing import sequence_numbers
-from tickforge.sources.tables import CANDLE_TABLE_SCHEMA, read_table
+from tickforge.sources.tables import CANDLE_TABLE_SCHEMA, read_table, spread_if_narrow
 from tickforge.sources.ticks import (
     decoded_ticks,
     event_time_sources,
@@ -24,9 +24,13 @@ from tickforge.sources.ticks import (
 )
 
 
+def raw_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return spread_if_narrow(read_table(spark, root, "tick_feed"))
+
+
 def ticks(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return decoded_ticks(read_table(spark, root, "tick_feed"))
+    return decoded_ticks(raw_ticks(spark, root))
 
 
 def tick_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -37,13 +41,13 @@ def tick_decode(spark: SparkSession, root: str) -> DataFrame:
 def tick_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Raw tick records that cannot become ticks, with the reason."""
     use_utc(spark)
-    return rejected_ticks(read_table(spark, root, "tick_feed"))
+    return rejected_ticks(raw_ticks(spark, root))
 
 
 def event_time_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Which time stamps each accepted tick: payload or broker record."""
     use_utc(spark)
-    return event_time_sources(read_table(spark, root, "tick_feed"))
+    return event_time_sources(raw_ticks(spark, root))
 
 
 def ohlc_minute(spark: SparkSession, root: str) -> DataFrame:
