@@ -154,6 +154,74 @@ class CandleStream:
         slot = id_timestamp_ms(F.col("id")) * F.lit(SEQUENCE_PER_MS) + id_sequence(F.col("id"))
         return mine.agg(F.max(slot).alias("s")).first()["s"]
 
+    def _anomalies(self, batch_firings: DataFrame, last_slot):
+        """New anomaly rows for a batch's qualifying firings, with IDs.
+
+        Returns (qualifying, with_ids, anomaly rows, last slot used).
+        """
+        pct = C.change_pct(F.col("open"), F.col("close"))
+        qualifying = batch_firings.withColumn("_pct", pct).filter(
+            C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
+        ).withColumn("detected_at", F.current_timestamp()).persist()
+        # Every anomaly of a batch shares the batch's detection millisecond,
+        # so slots are consecutive from max(ms * 4096, last slot + 1); the
+        # numbering window covers one micro-batch's anomalies only.
+        ms = F.floor(micros(F.col("detected_at")) / F.lit(1000)).cast("bigint")
+        first_slot = ms * F.lit(SEQUENCE_PER_MS)
+        if last_slot is not None:
+            first_slot = F.greatest(first_slot, F.lit(last_slot + 1).cast("bigint"))
+        in_batch = Window.orderBy("window_start", "symbol", "firing_no")
+        with_ids = qualifying.withColumn("_slot", first_slot + F.row_number().over(in_batch) - 1)
+        id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
+        with_ids = with_ids.withColumn("id_ms", id_ms).withColumn(
+            "id",
+            pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
+        ).persist()
+        new_anomalies = with_ids.select(
+            "id",
+            "symbol",
+            "window_start",
+            storage_pct(F.col("_pct")).alias("price_change_pct"),
+            storage_price(F.col("open")).alias("open"),
+            storage_price(F.col("close")).alias("close"),
+            F.timestamp_millis(F.col("id_ms")).alias("detected_at"),
+            "firing_no",
+        )
+        slot_now = with_ids.agg(F.max("_slot").alias("s")).first()["s"]
+        slot_new = max([x for x in (last_slot, slot_now) if x is not None], default=None)
+        return qualifying, with_ids, new_anomalies, slot_new
+
+    def _flush(self, batch_id: int, windows: DataFrame, m_prev, last_slot) -> None:
+        """End of input: windows never fired fire once; every window closes."""
+        spark = self.spark
+        never = windows.filter(~F.col("s_fired") & (F.col("s_n") > 0))
+        batch_firings = never.select(
+            *KEY,
+            *candle_of("s"),
+            F.lit(None).cast("bigint").alias("trigger_arrival_id"),
+            (F.col("s_nfire") + F.lit(1)).cast("int").alias("firing_no"),
+        ).persist()
+        finals = windows.filter(F.col("s_n") > 0).select(*KEY, *candle_of("s"))
+        qualifying, with_ids, new_anomalies, slot_new = self._anomalies(batch_firings, last_slot)
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        self.store.commit(
+            batch_id,
+            {
+                "ticks": _empty(spark, TICK_SCHEMA),
+                "rejects": _empty(spark, REJECT_SCHEMA),
+                "firings": batch_firings.select("*", tag),
+                "final": finals.select("*", tag),
+                "anomalies": new_anomalies.select("*", tag),
+                "windows": _empty(spark, WINDOW_STATE_SCHEMA),
+                "progress": spark.createDataFrame([(m_prev, slot_new)], PROGRESS_SCHEMA),
+            },
+            checked=True,
+        )
+        if self.print_alerts:
+            C.print_lines(alert_rows(batch_firings), "alert")
+        for df in (batch_firings, qualifying, with_ids):
+            df.unpersist()
+
     def process(self, raw: DataFrame, batch_id: int, end_of_input: bool = False) -> None:
         if self.store.is_committed(batch_id):
             return
@@ -161,6 +229,9 @@ class CandleStream:
         windows, m_prev, last_slot = self._state()
         if last_slot is None:
             last_slot = self._base_slot()
+        if end_of_input:
+            self._flush(batch_id, windows, m_prev, last_slot)
+            return
         parsed = parse_tick_records(raw).persist()
         ticks = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
         rejects = parsed.filter(F.col("reason").isNotNull()).select("arrival_id", "reason", "value", "record_ts")
@@ -265,37 +336,7 @@ class CandleStream:
             "s_fired", "s_nfire",
         )
 
-        # Anomalies: one per qualifying firing, IDs from one generator.
-        pct = C.change_pct(F.col("open"), F.col("close"))
-        qualifying = batch_firings.withColumn("_pct", pct).filter(
-            C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
-        ).withColumn("detected_at", F.current_timestamp()).persist()
-        # Every anomaly of a batch shares the batch's detection millisecond,
-        # so slots are consecutive from max(ms * 4096, last slot + 1); the
-        # numbering window covers one micro-batch's anomalies only.
-        ms = F.floor(micros(F.col("detected_at")) / F.lit(1000)).cast("bigint")
-        first_slot = ms * F.lit(SEQUENCE_PER_MS)
-        if last_slot is not None:
-            first_slot = F.greatest(first_slot, F.lit(last_slot + 1).cast("bigint"))
-        in_batch = Window.orderBy("window_start", "symbol", "firing_no")
-        with_ids = qualifying.withColumn("_slot", first_slot + F.row_number().over(in_batch) - 1)
-        id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
-        with_ids = with_ids.withColumn("id_ms", id_ms).withColumn(
-            "id",
-            pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
-        ).persist()
-        new_anomalies = with_ids.select(
-            "id",
-            "symbol",
-            "window_start",
-            storage_pct(F.col("_pct")).alias("price_change_pct"),
-            storage_price(F.col("open")).alias("open"),
-            storage_price(F.col("close")).alias("close"),
-            F.timestamp_millis(F.col("id_ms")).alias("detected_at"),
-            "firing_no",
-        )
-        slot_now = with_ids.agg(F.max("_slot").alias("s")).first()["s"]
-        slot_new = max([x for x in (last_slot, slot_now) if x is not None], default=None)
+        qualifying, with_ids, new_anomalies, slot_new = self._anomalies(batch_firings, last_slot)
         progress = spark.createDataFrame([(m_new, slot_new)], PROGRESS_SCHEMA)
 
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -313,10 +354,7 @@ class CandleStream:
             checked=True,
         )
         if self.print_alerts:
-            alerts = batch_firings.withColumn("_pct", pct).filter(
-                C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
-            ).select(C.alert_text(F.col("symbol"), F.col("_pct")).alias("alert"))
-            C.print_lines(alerts, "alert")
+            C.print_lines(alert_rows(batch_firings), "alert")
         for df in (parsed, reach, labelled, wins, batch_firings, with_ids, merged, qualifying):
             df.unpersist()
 
