@@ -28,3 +28,11 @@ def test_envelopes_round_trip_and_sequence(spark):
 def test_published_folder_reads_back(spark):
     out = market.tick_publish(spark, data_dir("sf0.001"))
     assert out.count() == market.ticks(spark, data_dir("sf0.001")).count()
+
+
+def test_published_envelopes_match_reference_sql(spark):
+    from tests.compare import assert_same, duck
+    from tickforge.plans import oracle
+
+    root = data_dir("odd")
+    assert_same(market.tick_publish(spark, root), duck(root), oracle.reference_sql("tick_publish"))
