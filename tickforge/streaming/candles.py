@@ -293,23 +293,13 @@ class CandleStream:
         lates = kept.filter(F.col("label") == LATE).select(
             *KEY, "_E", "arrival_id", "_a", *partial_aggregates("q", running)
         )
-        lates = lates.join(wins.select(*KEY, "_E", "s_nfire", *[f"sb_{f}" for f in ("kf", "kl", "open", "close", "high", "low", "n")]), [*KEY, "_E"], "left")
+        state_cols = [f"sb_{f}" for f in ("kf", "kl", "open", "close", "high", "low", "n")]
+        lates = lates.join(wins.select(*KEY, "_E", "s_nfire", *state_cols), [*KEY, "_E"], "left")
         lates = lates.select("*", *merge_partials("sb", "q", "f")).select(
             *KEY, *candle_of("f"), F.col("arrival_id").alias("trigger_arrival_id"), F.col("_a").alias("_at"), "s_nfire"
         )
-        parts = [firsts, lates]
-        fired_now = wins.select(*KEY).join(firsts.select(*KEY).unionByName(lates.select(*KEY)).distinct(), KEY, "left_semi")
-        if end_of_input:
-            never = wins.filter(~F.col("s_fired") & (F.col("sb_n") > 0)).join(fired_now, KEY, "left_anti")
-            parts.append(
-                never.select(
-                    *KEY, *candle_of("sb"), F.lit(None).cast("bigint").alias("trigger_arrival_id"),
-                    F.lit(None).cast(labelled.schema["_a"].dataType).alias("_at"), "s_nfire",
-                )
-            )
-        batch_firings = parts[0]
-        for p in parts[1:]:
-            batch_firings = batch_firings.unionByName(p)
+        batch_firings = firsts.unionByName(lates)
+        # Numbering spans one micro-batch's firings of a window only.
         order = Window.partitionBy(*KEY).orderBy(F.col("_at").asc_nulls_last())
         batch_firings = batch_firings.withColumn(
             "firing_no", (F.col("s_nfire") + F.row_number().over(order)).cast("int")
@@ -326,8 +316,8 @@ class CandleStream:
             .filter(F.col("n_n") > 0)
             .persist()
         )
-        if end_of_input or m_new is None:
-            closes = F.lit(bool(end_of_input))
+        if m_new is None:
+            closes = F.lit(False)
         else:
             closes = micros(F.lit(m_new).cast("timestamp")) >= F.col("_E") + close_us
         finals = merged.filter(closes).select(*KEY, *candle_of("n"))
