@@ -54,22 +54,29 @@ def key_ident(key: Column) -> Column:
     return (F.pmod(key, two_64) - two_63).cast("bigint")
 
 
+def arrival_buckets(events: DataFrame, grid_us: int) -> DataFrame:
+    """Earliest arrival key per ``grid_us`` bucket of event time: ``(_k, _first)``."""
+    return events.groupBy((F.floor(F.col("_ev") / F.lit(grid_us)) * F.lit(grid_us)).alias("_k")).agg(
+        F.min("_a").alias("_first")
+    )
+
+
 def first_arrivals(
     events: DataFrame,
     thresholds: DataFrame,
     grid_us: int,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """First arrival key among events at or after each threshold.
 
     ``events`` has ``_ev`` (event micros) and ``_a`` (arrival key);
     ``thresholds`` has ``_t`` (micros, multiples of ``grid_us``).  Returns
     ``(_t, _first)`` with ``_first`` NULL when no event reaches ``_t``.
+    ``buckets`` may pass in ``arrival_buckets(events, grid_us)`` already made.
     """
-    buckets = (
-        events.groupBy((F.floor(F.col("_ev") / F.lit(grid_us)) * F.lit(grid_us)).alias("_k"))
-        .agg(F.min("_a").alias("_first"))
-        .withColumn("_is_threshold", F.lit(False))
-    )
+    if buckets is None:
+        buckets = arrival_buckets(events, grid_us)
+    buckets = buckets.withColumn("_is_threshold", F.lit(False))
     marks = thresholds.select(
         F.col("_t").alias("_k"), F.lit(None).cast(buckets.schema["_first"].dataType).alias("_first")
     ).withColumn("_is_threshold", F.lit(True))
@@ -108,11 +115,14 @@ def label_lateness(
     ev = micros(F.col("event_time"))
     base = ticks.withColumn("_a", arrival).withColumn("_ev", ev)
     base = base.withColumn("_E", F.floor(F.col("_ev") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us))
-    ends = base.select("_E").distinct()
+    # Window ends come from the small bucket table: the grid divides the
+    # window length, so a bucket lies inside exactly one window.
+    buckets = arrival_buckets(base.select("_ev", "_a"), grid)
+    ends = buckets.select((F.floor(F.col("_k") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us)).alias("_E")).distinct()
     thresholds = ends.select((F.col("_E") + F.lit(delay_us)).alias("_t")).unionByName(
         ends.select((F.col("_E") + F.lit(drop_us)).alias("_t"))
     )
-    reach = first_arrivals(base.select("_ev", "_a"), thresholds, grid)
+    reach = first_arrivals(base.select("_ev", "_a"), thresholds, grid, buckets)
     fire = reach.select(F.col("_t").alias("_tf"), F.col("_first").alias("_fire_first"))
     drop = reach.select(F.col("_t").alias("_td"), F.col("_first").alias("_drop_first"))
     joined = (
