@@ -89,3 +89,24 @@ def test_random_tick_orders_give_the_same_candles(spark):
     shuffled = rows[:]
     rng.shuffle(shuffled)
     assert candles(rows) == candles(shuffled)
+
+
+def test_decode_and_rejects_partition_the_feed(spark):
+    root = data_dir("odd")
+    accepted = market.tick_decode(spark, root).select("arrival_id")
+    rejected = market.tick_rejects(spark, root).select("arrival_id")
+    feed = read_table(spark, root, "tick_feed").select("arrival_id")
+    assert accepted.join(rejected, "arrival_id").count() == 0
+    both = accepted.unionByName(rejected)
+    assert both.count() == feed.count()
+    assert both.exceptAll(feed).count() == 0
+
+
+def test_lateness_summary_adds_up_per_symbol(spark):
+    from tickforge.plans import lateness
+
+    root = data_dir("odd")
+    summary = lateness.late_tick_summary(spark, root).groupBy("symbol").agg(F.sum("ticks").alias("n"))
+    per_symbol = market.tick_decode(spark, root).groupBy("symbol").count()
+    joined = summary.join(per_symbol, "symbol", "full_outer")
+    assert joined.filter(F.col("n").isNull() | F.col("count").isNull() | (F.col("n") != F.col("count"))).count() == 0
