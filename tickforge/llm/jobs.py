@@ -14,6 +14,7 @@ from tickforge.llm import (
     maxent,
     multi_index,
     packing,
+    passage_dedup,
     secrets,
     simhash,
     toxicity,
@@ -147,3 +148,16 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of earlier ones, and what is left."""
+    found = passage_dedup.without_repeated_passages(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
