@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickforge.llm.components import cut_lineage
 
 #: Bytes of the short strings whose smallest hash names a bucket.
-GRAM = 24
+GRAM = 16
 #: Most numbers that are sent to every task; larger lists reach the texts by a shuffle.
 BROADCAST_NUMBERS = 8_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -57,8 +57,11 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of a text's suffixes, with the first and last suffix of each run that shares one."""
-    names = smallest(rolling(data, GRAM), length - GRAM + 1)
+    """Buckets of a text's suffixes, with the first and last suffix of each run that shares one.
+
+    Buckets are numbers of 48 bits, which shuffle files store in less space.
+    """
+    names = smallest(rolling(data, GRAM) >> np.uint64(16), length - GRAM + 1)
     starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
     return names[starts].view(np.int64), starts, np.r_[starts[1:], len(names)] - 1
 
@@ -68,16 +71,16 @@ def _numbers(batch: pa.RecordBatch, column: int) -> np.ndarray:
 
 
 def _shared(batches):
-    """Of ``(bucket, doc_id, run)`` rows, those of buckets that several documents fill."""
-    found = [[_numbers(b, c) for c in range(3)] for b in batches if b.num_rows]
+    """Of ``(bucket, doc_id)`` rows, those of buckets that several documents fill."""
+    found = [[_numbers(b, c) for c in range(2)] for b in batches if b.num_rows]
     if found:
-        names, ids, runs = (np.concatenate(c) for c in zip(*found))
+        names, ids = (np.concatenate(c) for c in zip(*found))
         order = names.argsort(kind="stable")
-        names, ids, runs = names[order], ids[order], runs[order]
+        names, ids = names[order], ids[order]
         starts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
         several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         keep = np.repeat(several, np.diff(np.r_[starts, len(names)]))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(runs[keep])], ["doc_id", "run"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(names[keep])], ["doc_id", "number"])
 
 
 def _repeats(batches, length: int):
@@ -108,14 +111,14 @@ def _repeats(batches, length: int):
         starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (places[1:] != places[:-1] + 1)])
         stops = np.r_[starts[1:], len(ids)] - 1
         spans = places[starts] << 32 | places[stops] + length
-        yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(spans)], ["doc_id", "run"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(spans)], ["doc_id", "number"])
 
 
-def _with_lists(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """``docs`` with the sorted numbers that ``runs`` has for each."""
-    lists = cut_lineage(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs")))
-    numbers = lists.agg(F.sum(F.size("runs"))).first()[0] or 0
-    return docs.join(F.broadcast(lists) if numbers <= BROADCAST_NUMBERS else lists, "doc_id", how)
+def _with_lists(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` with the sorted numbers that ``rows`` (doc_id, number) has for each."""
+    lists = cut_lineage(rows.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
+    count = lists.agg(F.sum(F.size("numbers"))).first()[0] or 0
+    return docs.join(F.broadcast(lists) if count <= BROADCAST_NUMBERS else lists, "doc_id", how)
 
 
 def without_repeated_passages(
@@ -139,28 +142,26 @@ def without_repeated_passages(
 
     def deal(batches):
         for batch in batches:
-            ids, names, runs = [], [], []
+            ids, names = [], []
             for doc_id, text in zip(_numbers(batch, 0), batch.column(1)):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 if len(data) >= length:
-                    name, first, last = _runs(data, length)
-                    names.append(name)
-                    runs.append(first << 32 | last)
-                    ids.append(np.full(len(name), doc_id, np.int64))
+                    names.append(np.unique(_runs(data, length)[0]))
+                    ids.append(np.full(len(names[-1]), doc_id, np.int64))
             if ids:
-                columns = [pa.array(np.concatenate(c)) for c in (names, ids, runs)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "run"])
+                columns = [pa.array(np.concatenate(c)) for c in (names, ids)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id"])
 
     def cut(batches):
         for batch in batches:
-            for doc_id, text, runs in zip(_numbers(batch, 0), batch.column(1), batch.column(2)):
+            for doc_id, text, shared in zip(_numbers(batch, 0), batch.column(1), batch.column(2)):
                 whole = text.as_buffer()
-                data, runs = np.frombuffer(whole, np.uint8), runs.values.to_numpy()
-                first, last = runs >> 32, runs & 0xFFFFFFFF
-                names = smallest(rolling(data, GRAM), length - GRAM + 1)[first].view(np.int64)
+                runs = _runs(np.frombuffer(whole, np.uint8), length)
+                wanted = np.isin(runs[0], shared.values.to_numpy())
+                names, first, last = (column[wanted] for column in runs)
                 view = memoryview(whole)
                 parts = [bytes(view[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                ids = np.full(len(runs), doc_id, np.int64)
+                ids = np.full(len(names), doc_id, np.int64)
                 arrays = [pa.array(names), pa.array(ids), pa.array(first), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, ["bucket", "doc_id", "start", "data"])
 
@@ -184,11 +185,11 @@ def without_repeated_passages(
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "spans", "kept"])
 
     named = docs.where("doc_id IS NOT NULL")
-    dealt = named.mapInArrow(deal, "bucket BIGINT, doc_id BIGINT, run BIGINT").repartition("bucket")
-    shared = dealt.mapInArrow(_shared, "doc_id BIGINT, run BIGINT")
+    dealt = named.mapInArrow(deal, "bucket BIGINT, doc_id BIGINT").repartition("bucket")
+    shared = dealt.mapInArrow(_shared, "doc_id BIGINT, number BIGINT")
     parts = _with_lists(named, shared, "inner").mapInArrow(cut, "bucket BIGINT, doc_id BIGINT, start BIGINT, data BINARY")
     repeated = parts.repartition("bucket").mapInArrow(
-        lambda batches: _repeats(batches, length), "doc_id BIGINT, run BIGINT"
+        lambda batches: _repeats(batches, length), "doc_id BIGINT, number BIGINT"
     )
     return _with_lists(docs, repeated, "left").mapInArrow(
         remove, "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
