@@ -20,6 +20,8 @@ from tickforge.llm.components import cut_lineage
 
 #: Bits of the word that holds one column of the comparison.
 WORD = 60
+#: Letters whose counts in a line tell most strangers apart before they are compared.
+COUNTED = "eaniort"
 #: Most lines to verify that are sent to every task; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -126,6 +128,24 @@ def _shares_parts(a: Column, b: Column, edits: int, parts: int = 12) -> Column:
     return found >= parts - edits
 
 
+def _letter_counts(line: Column) -> Column:
+    """Counts of some letters, modulo 256, side by side in one number."""
+    total = F.lit(0).cast("bigint")
+    for i, letter in enumerate(COUNTED):
+        count = (F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("bigint")
+        total = total.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(255)), 8 * i))
+    return total
+
+
+def _counts_apart(a: Column, b: Column) -> Column:
+    """By how much the counts differ in all; an edit changes at most two of them by one."""
+    apart = F.lit(0)
+    for i in range(len(COUNTED)):
+        difference = F.abs(F.shiftright(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * i).bitwiseAND(F.lit(255)))
+        apart = apart + F.least(difference, 256 - difference)
+    return apart
+
+
 def _substrings(line: Column, edits: int) -> list[Column]:
     """Hashes of a line's own ``edits + 1`` segments, then of the others it asks for."""
     length, parts = F.length(line), edits + 1
@@ -175,14 +195,20 @@ def kept_lines(
     found = lines.select(
         key,
         F.struct("doc_id", "line_no").alias("place"),
+        _letter_counts(F.col("line")).alias("letters"),
         *(F.when(F.length("line") >= least_length, h).alias(f"h{i}") for i, h in enumerate(hashes)),
     )
-    distinct = found.groupBy("key").agg(F.min("place").alias("place"), *(F.min(f"h{i}").alias(f"h{i}") for i in range(len(hashes))))
+    hashed = [f"h{i}" for i in range(len(hashes))]
+    distinct = found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("place", "letters", *hashed)))
     distinct = cut_lineage(distinct)
 
-    own = distinct.select(F.col("key").alias("a"), F.explode(F.array(*(f"h{i}" for i in range(edits + 1)))).alias("h"))
-    asked = distinct.select(F.col("key").alias("b"), F.explode(F.array(*(f"h{i}" for i in range(len(hashes))))).alias("h"))
-    met = own.join(asked, "h").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    def exploded(name: str, columns: list[str]) -> DataFrame:
+        rows = distinct.select(F.col("key").alias(name), F.col("letters").alias(f"letters_{name}"), F.explode(F.array(*columns)).alias("h"))
+        return rows.where("h IS NOT NULL")
+
+    alike = _counts_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
+    met = exploded("a", hashed[: edits + 1]).join(exploded("b", hashed), "h").where((F.col("a") != F.col("b")) & alike)
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = cut_lineage(met.distinct())
 
     wanted = met.select(F.explode(F.array("a", "b")).alias("key")).distinct()
