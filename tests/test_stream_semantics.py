@@ -124,3 +124,22 @@ def test_worked_late_tick_case_through_the_stream(spark):
     before = job.firings().count()
     job.process(spark.createDataFrame(_raw([(10, 500, 40, 9)]), RAW_TICK_SCHEMA), 0)
     assert job.firings().count() == before
+
+
+def test_ticks_after_a_flush_are_kept(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "source")
+    job = CandleStream(spark, os.path.join(work, "job"), print_alerts=False)
+
+    def send(arrival, step):
+        rows = [(arrival + j,) + r[1:] for j, r in enumerate(_raw(step))]
+        spark.createDataFrame(rows, RAW_TICK_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        job.run(source)
+
+    send(0, [(1, 100, 10, 0)])
+    job.flush()
+    job.flush()
+    send(1, [(2, 101, 200, 1), (3, 102, 201, 2)])
+    job.flush()
+    counts = [r["event_count"] for r in job.final_candles().orderBy("window_start").collect()]
+    assert job.ticks().count() == 3 and counts == [1, 2]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instants the feed may carry: date, 'T', time, an optional
 # fraction of up to six digits and an optional 'Z' or +/-HH:MM offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -8,6 +8,8 @@ spread over many windows and pre-aggregated before the exchange.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -123,7 +125,9 @@ def print_lines(df: DataFrame, column: str) -> None:
 
     def emit(rows):
         for row in rows:
-            print(row[0], flush=True)
+            # One write for text and line end: lines of other tasks can't come between.
+            sys.stdout.write(f"{row[0]}\n")
+        sys.stdout.flush()
 
     df.select(column).foreachPartition(emit)
 

@@ -30,7 +30,7 @@ from tickforge.functions.ids import (
     id_timestamp_ms,
     pack_id,
 )
-from tickforge.config import ID_EPOCH_MS
+from tickforge.config import ID_EPOCH_MS, ID_SEQUENCE_BITS
 
 WORKER = ["datacenter_id", "machine_id"]
 DEFAULT_BLOCK = 1 << 16
@@ -79,7 +79,7 @@ def assign_ids(requests: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFram
     index = F.col("_off") + F.col("_l")
     slot = index + F.greatest(F.col("_prefix"), F.col("_run") - F.col("_off"))
     with_slot = joined.withColumn("_slot", slot)
-    ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
+    ms = F.shiftright(F.col("_slot").cast("bigint"), ID_SEQUENCE_BITS)
     seq = F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))
     return with_slot.select(
         "request_id",

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.config import ANOMALY_DATACENTER, ANOMALY_MACHINE
+from tickforge.config import ANOMALY_DATACENTER, ANOMALY_MACHINE, ID_SEQUENCE_BITS
 from tickforge.functions.formatting import storage_pct, storage_price
 from tickforge.functions.ids import SEQUENCE_PER_MS, pack_id
 from tickforge.operators.candles import change_pct, is_anomaly
@@ -224,7 +224,7 @@ def time_ordered_ids(
         # Starting after a slot s: slot_i = max(v-run slot, position + s).
         slot = F.greatest(slot, F.col("_pos") + after_slot)
     out = scanned.withColumn("_slot", slot.cast("bigint")).drop("_pos", "_ms")
-    id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
+    id_ms = F.shiftright(F.col("_slot").cast("bigint"), ID_SEQUENCE_BITS)
     return out.withColumn("id_ms", id_ms).withColumn(
         "id",
         pack_id(id_ms, F.lit(datacenter), F.lit(machine), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),

@@ -72,7 +72,8 @@ def store_files(objects: DataFrame, root: str) -> DataFrame:
     file and a rerun replaces rather than duplicates).  Returns the lazy
     ``(bucket, object_key, n_bytes)`` rows of files written; callers run it
     once (e.g. with ``checkpoint``) so every file is written exactly once.
-    Keys that would escape their bucket folder are refused.
+    Keys that name no file below their bucket folder, such as ``a//b`` or one
+    that ends in ``/``, are refused; their rows have a null ``n_bytes``.
     """
 
     def write(batches):
@@ -83,6 +84,7 @@ def store_files(objects: DataFrame, root: str) -> DataFrame:
             out = []
             for bucket, key, body in zip(pdf["bucket"], pdf["object_key"], pdf["body"]):
                 if not (_safe_key(bucket) and _safe_key(key)):
+                    out.append((bucket, key, None))
                     continue
                 target = posixpath.join(base, bucket, key)
                 filesystem.create_dir(posixpath.dirname(target), recursive=True)
@@ -91,7 +93,7 @@ def store_files(objects: DataFrame, root: str) -> DataFrame:
                     stream.write(bytes(body))
                 filesystem.move(temp, target)
                 out.append((bucket, key, len(body)))
-            yield pd.DataFrame(out, columns=["bucket", "object_key", "n_bytes"]).astype({"n_bytes": "int64"})
+            yield pd.DataFrame(out, columns=["bucket", "object_key", "n_bytes"]).astype({"n_bytes": "Int64"})
 
     return objects.select("bucket", "object_key", "body").mapInPandas(
         write, "bucket STRING, object_key STRING, n_bytes BIGINT"

@@ -57,6 +57,13 @@ def parse_tick_records(raw: DataFrame) -> DataFrame:
     """
     doc = raw.select(*raw.columns, F.expr("try_parse_json(value)").alias("_doc"))
     is_object = F.coalesce(F.expr("schema_of_variant(_doc)").startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first complete value.  Nothing can follow an
+    # object whose only closing brace ends the text; other texts must also
+    # parse inside an array and inside an object.
+    text = F.trim("value")
+    plain = text.endswith("}") & (F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit(""))) == 1)
+    alone = F.expr("try_parse_json(concat('[', value, ']')) IS NOT NULL AND try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")
+    is_object = is_object & (plain | alone)
     mid_kind, sym_kind, price_kind = _kind("message_id"), _kind("symbol"), _kind("price")
     vol_kind, time_kind = _kind("volume"), _kind("event_time")
     fields = F.struct(
@@ -115,8 +122,7 @@ def events_as_ticks(events: DataFrame) -> DataFrame:
 
     ``event_id`` is the message ID, ``event_type`` the symbol, ``value`` the
     price and ``ts`` (a zone-less timestamp) the event time taken as UTC,
-    which the cast does under the UTC session zone the plans pin.  Rows
-    missing any of those are skipped.
+    whatever the session's zone is.  Rows missing any of those are skipped.
     """
     return events.filter(
         F.col("event_type").isNotNull() & F.col("value").isNotNull() & F.col("ts").isNotNull()
@@ -124,5 +130,5 @@ def events_as_ticks(events: DataFrame) -> DataFrame:
         F.col("event_id").alias("message_id"),
         F.col("event_type").alias("symbol"),
         F.col("value").alias("price"),
-        F.col("ts").cast("timestamp").alias("event_time"),
+        F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp").alias("event_time"),
     )

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.config import (
+    ID_SEQUENCE_BITS,
     ALLOWED_LATENESS_SECONDS,
     ANOMALY_DATACENTER,
     ANOMALY_MACHINE,
@@ -60,7 +61,8 @@ WINDOW_STATE_SCHEMA = (
     f"s_kf {_ORDER_T}, s_kl {_ORDER_T}, s_open DOUBLE, s_close DOUBLE, s_high DOUBLE, s_low DOUBLE, "
     "s_n BIGINT, s_fired BOOLEAN, s_nfire INT"
 )
-PROGRESS_SCHEMA = "max_event TIMESTAMP, last_slot BIGINT"
+# The largest event time is kept as epoch microseconds, which no time zone touches.
+PROGRESS_SCHEMA = "max_event BIGINT, last_slot BIGINT"
 TICK_SCHEMA = (
     "arrival_id BIGINT, message_id BIGINT, symbol STRING, price DOUBLE, event_time TIMESTAMP, "
     "volume INT, record_ts TIMESTAMP, batch_id BIGINT"
@@ -121,7 +123,7 @@ class CandleStream:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         query = (
             reader.parquet(source_dir)
-            .writeStream.foreachBatch(lambda df, batch_id: self.process(df, batch_id))
+            .writeStream.foreachBatch(lambda df, batch_id: self.process(df, 2 * batch_id))
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -131,9 +133,16 @@ class CandleStream:
             raise query.exception()
 
     def flush(self) -> None:
-        """End of input: fire windows never fired and close every window."""
+        """End of input: fire windows never fired and close every window.
+
+        Stream batches are stored under even numbers and a flush under the
+        odd one after the last of them, so batches that a later ``run`` adds
+        keep their own.  Ticks for windows closed here count as dropped.
+        """
         last = self.store.last_batch()
-        batch_id = (last + 1) if last is not None else 0
+        if last is not None and last % 2:
+            return  # nothing came in since the last flush
+        batch_id = (last + 1) if last is not None else -1
         self.process(_empty(self.spark, RAW_TICK_SCHEMA), batch_id, end_of_input=True)
 
     # ------------------------------------------------------------- one batch
@@ -172,7 +181,7 @@ class CandleStream:
             first_slot = F.greatest(first_slot, F.lit(last_slot + 1).cast("bigint"))
         in_batch = Window.orderBy("window_start", "symbol", "firing_no")
         with_ids = qualifying.withColumn("_slot", first_slot + F.row_number().over(in_batch) - 1)
-        id_ms = F.floor(F.col("_slot") / F.lit(SEQUENCE_PER_MS)).cast("bigint")
+        id_ms = F.shiftright("_slot", ID_SEQUENCE_BITS)
         with_ids = with_ids.withColumn("id_ms", id_ms).withColumn(
             "id",
             pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
@@ -203,6 +212,8 @@ class CandleStream:
         ).persist()
         finals = windows.filter(F.col("s_n") > 0).select(*KEY, *candle_of("s"))
         qualifying, with_ids, new_anomalies, slot_new = self._anomalies(batch_firings, last_slot)
+        end = windows.agg(F.max("_E").alias("e")).first()["e"]
+        reached = max([x for x in (m_prev, end + self.close_us if end is not None else None) if x is not None], default=None)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         self.store.commit(
             batch_id,
@@ -213,7 +224,7 @@ class CandleStream:
                 "final": finals.select("*", tag),
                 "anomalies": new_anomalies.select("*", tag),
                 "windows": _empty(spark, WINDOW_STATE_SCHEMA),
-                "progress": spark.createDataFrame([(m_prev, slot_new)], PROGRESS_SCHEMA),
+                "progress": spark.createDataFrame([(reached, slot_new)], PROGRESS_SCHEMA),
             },
             checked=True,
         )
@@ -236,7 +247,7 @@ class CandleStream:
         ticks = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
         rejects = parsed.filter(F.col("reason").isNotNull()).select("arrival_id", "reason", "value", "record_ts")
         # Decode once: this first action fills the cache every later step reads.
-        m_batch = ticks.agg(F.max("event_time").alias("m")).first()["m"]
+        m_batch = ticks.agg(F.max(micros(F.col("event_time"))).alias("m")).first()["m"]
 
         w, fire_us, close_us = F.lit(self.w_us), F.lit(self.fire_us), F.lit(self.close_us)
         t = (
@@ -254,8 +265,7 @@ class CandleStream:
         fire = reach.select((F.col("_t") - fire_us).alias("_E"), F.col("_first").alias("_fire_first"))
         close = reach.select((F.col("_t") - close_us).alias("_E"), F.col("_first").alias("_close_first"))
 
-        seed = F.lit(m_prev).cast("timestamp") if m_prev is not None else F.lit(None).cast("timestamp")
-        seed_us = micros(seed)
+        seed_us = F.lit(m_prev).cast("bigint")
         was_fired = F.coalesce(seed_us >= F.col("_E") + fire_us, F.lit(False))
         was_closed = F.coalesce(seed_us >= F.col("_E") + close_us, F.lit(False))
         labelled = t.join(fire, "_E", "left").join(close, "_E", "left")
@@ -319,7 +329,7 @@ class CandleStream:
         if m_new is None:
             closes = F.lit(False)
         else:
-            closes = micros(F.lit(m_new).cast("timestamp")) >= F.col("_E") + close_us
+            closes = F.lit(m_new) >= F.col("_E") + close_us
         finals = merged.filter(closes).select(*KEY, *candle_of("n"))
         still_open = merged.filter(~closes).select(
             *KEY, "_E", *[F.col(f"n_{f}").alias(f"s_{f}") for f in ("kf", "kl", "open", "close", "high", "low", "n")],
