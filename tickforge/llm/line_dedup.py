@@ -129,8 +129,8 @@ def _shares_parts(a: Column, b: Column, edits: int, parts: int = 12) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of some letters, modulo 256, side by side in one number."""
-    total = F.lit(0).cast("bigint")
+    """Counts of some letters, modulo 256, and the length, modulo 128, side by side in one number."""
+    total = F.shiftleft(F.length(line).cast("bigint").bitwiseAND(F.lit(127)), 8 * len(COUNTED))
     for i, letter in enumerate(COUNTED):
         count = (F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("bigint")
         total = total.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(255)), 8 * i))
@@ -207,7 +207,10 @@ def kept_lines(
         return rows.where("h IS NOT NULL")
 
     alike = _counts_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    met = exploded("a", hashed[: edits + 1]).join(exploded("b", hashed), "h").where((F.col("a") != F.col("b")) & alike)
+    # Lines of one length ask for each other; one of the two meetings is enough.
+    length_a, length_b = (F.shiftright(c, 8 * len(COUNTED)) for c in ("letters_a", "letters_b"))
+    once = (F.col("a") < F.col("b")) | ((length_a != length_b) & (F.col("a") != F.col("b")))
+    met = exploded("a", hashed[: edits + 1]).join(exploded("b", hashed), "h").where(once & alike)
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     met = cut_lineage(met.distinct())
 
