@@ -21,7 +21,9 @@ from tickforge.llm.components import cut_lineage
 #: Bits of the word that holds one column of the comparison.
 WORD = 60
 #: Letters whose counts in a line tell most strangers apart before they are compared.
-COUNTED = "eaniort"
+COUNTED = "abcdefghijklmnopqrstuvwxyz"
+#: The low bit of each letter's two-bit count.
+LOW_BITS = sum(1 << 2 * i for i in range(len(COUNTED)))
 #: Most lines to verify that are sent to every task; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
 
@@ -129,21 +131,22 @@ def _shares_parts(a: Column, b: Column, edits: int, parts: int = 12) -> Column:
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of some letters, modulo 256, and the length, modulo 128, side by side in one number."""
-    total = F.shiftleft(F.length(line).cast("bigint").bitwiseAND(F.lit(127)), 8 * len(COUNTED))
+    """Counts of the letters, modulo 4, and the length, modulo 128, side by side in one number."""
+    total = F.shiftleft(F.length(line).cast("bigint").bitwiseAND(F.lit(127)), 2 * len(COUNTED))
     for i, letter in enumerate(COUNTED):
         count = (F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))).cast("bigint")
-        total = total.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(255)), 8 * i))
+        total = total.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(3)), 2 * i))
     return total
 
 
+def _gray(counts: Column) -> Column:
+    """The counts in Gray code, where a letter more or less changes one bit; the length stays."""
+    return counts.bitwiseXOR(F.shiftright(counts, 1).bitwiseAND(F.lit(LOW_BITS)))
+
+
 def _counts_apart(a: Column, b: Column) -> Column:
     """By how much the counts differ in all; an edit changes at most two of them by one."""
-    apart = F.lit(0)
-    for i in range(len(COUNTED)):
-        difference = F.abs(F.shiftright(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * i).bitwiseAND(F.lit(255)))
-        apart = apart + F.least(difference, 256 - difference)
-    return apart
+    return F.bit_count(a.bitwiseXOR(b).bitwiseAND(F.lit(3 * LOW_BITS)))
 
 
 def _substrings(line: Column, edits: int) -> list[Column]:
@@ -200,7 +203,7 @@ def kept_lines(
     )
     hashed = [f"h{i}" for i in range(len(hashes))]
     distinct = found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("place", "letters", *hashed)))
-    distinct = cut_lineage(distinct)
+    distinct = cut_lineage(distinct.withColumn("letters", _gray(F.col("letters"))))
 
     def exploded(name: str, columns: list[str]) -> DataFrame:
         rows = distinct.select(F.col("key").alias(name), F.col("letters").alias(f"letters_{name}"), F.explode(F.array(*columns)).alias("h"))
@@ -208,7 +211,7 @@ def kept_lines(
 
     alike = _counts_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
     # Lines of one length ask for each other; one of the two meetings is enough.
-    length_a, length_b = (F.shiftright(c, 8 * len(COUNTED)) for c in ("letters_a", "letters_b"))
+    length_a, length_b = (F.shiftright(c, 2 * len(COUNTED)) for c in ("letters_a", "letters_b"))
     once = (F.col("a") < F.col("b")) | ((length_a != length_b) & (F.col("a") != F.col("b")))
     met = exploded("a", hashed[: edits + 1]).join(exploded("b", hashed), "h").where(once & alike)
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
