@@ -24,8 +24,8 @@ WORD = 60
 COUNTED = "abcdefghijklmnopqrstuvwxyz"
 #: The low bit of each letter's two-bit count.
 LOW_BITS = sum(1 << 2 * i for i in range(len(COUNTED)))
-#: Most lines to verify that are sent to every task; more are joined by a shuffle.
-BROADCAST_LINES = 1_000_000
+#: Most numbers that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -175,6 +175,12 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return found.where(F.trim("line") != "")
 
 
+def _small_side(numbers: DataFrame) -> DataFrame:
+    """A table of one number a row, computed now, to broadcast if it is small enough."""
+    numbers = cut_lineage(numbers)
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+
+
 def kept_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -198,30 +204,32 @@ def kept_lines(
     found = lines.select(
         key,
         F.struct("doc_id", "line_no").alias("place"),
-        _letter_counts(F.col("line")).alias("letters"),
         *(F.when(F.length("line") >= least_length, h).alias(f"h{i}") for i, h in enumerate(hashes)),
     )
     hashed = [f"h{i}" for i in range(len(hashes))]
-    distinct = found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("place", "letters", *hashed)))
-    distinct = cut_lineage(distinct.withColumn("letters", _gray(F.col("letters"))))
+    own = hashed[: edits + 1]
+    distinct = cut_lineage(found.groupBy("key").agg(*(F.min(c).alias(c) for c in ("place", *hashed))))
+
+    # Most lines share no substring with any other; only the rest are read again and compared.
+    asked = distinct.select(
+        "key", F.inline(F.array(*(F.struct(F.col(c).alias("h"), F.lit(c in own).alias("own")) for c in hashed)))
+    ).where("h IS NOT NULL")
+    shared = asked.groupBy("h").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("own").alias("own"))
+    shared = _small_side(shared.where("low <> high AND own").select("h"))
+    wanted = _small_side(asked.join(shared, "h").select("key").distinct())
+    texts = lines.select(key, "line").join(wanted, "key").groupBy("key").agg(F.min("line").alias("line"))
+    texts = texts.join(distinct.join(wanted, "key"), "key").withColumn("letters", _letter_counts(F.col("line")))
+    texts = cut_lineage(texts.withColumn("letters", _gray(F.col("letters"))))
 
     def exploded(name: str, columns: list[str]) -> DataFrame:
-        rows = distinct.select(F.col("key").alias(name), F.col("letters").alias(f"letters_{name}"), F.explode(F.array(*columns)).alias("h"))
-        return rows.where("h IS NOT NULL")
+        return texts.select(F.col("key").alias(name), F.col("letters").alias(f"letters_{name}"), F.explode(F.array(*columns)).alias("h"))
 
     alike = _counts_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
     # Lines of one length ask for each other; one of the two meetings is enough.
     length_a, length_b = (F.shiftright(c, 2 * len(COUNTED)) for c in ("letters_a", "letters_b"))
     once = (F.col("a") < F.col("b")) | ((length_a != length_b) & (F.col("a") != F.col("b")))
-    met = exploded("a", hashed[: edits + 1]).join(exploded("b", hashed), "h").where(once & alike)
-    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    met = cut_lineage(met.distinct())
-
-    wanted = met.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = lines.select(key, "line").join(wanted, "key").groupBy("key").agg(F.min("line").alias("line"))
-    texts = texts.join(distinct.select("key", "place"), "key")
+    met = exploded("a", own).join(exploded("b", hashed), "h").where(once & alike)
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     first = texts.select(F.col("key").alias("a"), F.col("line").alias("line_a"), F.col("place").alias("place_a"))
     second = texts.select(F.col("key").alias("b"), F.col("line").alias("line_b"), F.col("place").alias("place_b"))
     pair = F.col("line_a"), F.col("line_b"), edits
