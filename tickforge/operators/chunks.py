@@ -56,8 +56,11 @@ def append_vectors(existing: DataFrame, new_chunks: DataFrame, dim: int = EMBEDD
 
     Accepted chunks get IDs after the table's current maximum (from 1 for an
     empty table) in (doc_key, chunk_pos) order.  Rejected chunks have an
-    embedding without exactly ``dim`` non-NULL values.
+    embedding without exactly ``dim`` non-NULL values.  The new chunks are
+    computed once and kept in the shared folder, since embedding them is
+    what costs most.
     """
+    new_chunks = new_chunks.checkpoint(eager=True)
     ok = valid_embedding(F.col("embedding"), dim)
     accepted = new_chunks.filter(ok)
     rejected = new_chunks.filter(~ok).withColumn("reason", F.lit("bad_embedding"))

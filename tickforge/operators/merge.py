@@ -250,10 +250,12 @@ def anomaly_rows(qualifying: DataFrame) -> DataFrame:
     )
 
 
-def insert_if_absent(stored: DataFrame, new_rows: DataFrame, key: str = "id") -> DataFrame:
-    """Stored rows plus new rows whose key is not stored yet.
-
-    New rows repeating a key among themselves keep one copy.
-    """
+def absent_rows(stored: DataFrame, new_rows: DataFrame, key: str = "id") -> DataFrame:
+    """New rows whose key is not stored yet; those repeating a key keep one copy."""
     fresh = new_rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti")
-    return stored.unionByName(fresh.select(*stored.columns))
+    return fresh.select(*stored.columns)
+
+
+def insert_if_absent(stored: DataFrame, new_rows: DataFrame, key: str = "id") -> DataFrame:
+    """Stored rows plus new rows whose key is not stored yet."""
+    return stored.unionByName(absent_rows(stored, new_rows, key))

@@ -17,7 +17,7 @@ from tickforge.config import EMBEDDING_DIM, new_run_dir, shared_dir
 from tickforge.operators.chunks import append_vectors, duplicate_chunks, sentence_chunks as split_chunks
 from tickforge.operators.embed import HashingEncoder, embedding_column
 from tickforge.sources.documents import decoded_documents, latest_versions, store_files, current_objects
-from tickforge.sources.tables import CHUNK_VECTOR_SCHEMA, read_table
+from tickforge.sources.tables import CHUNK_VECTOR_SCHEMA, read_if_present, read_table
 
 
 def document_latest_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -66,48 +66,54 @@ def chunk_embed(spark: SparkSession, root: str) -> DataFrame:
     return embed_chunks(sentence_chunks(spark, root)).select("doc_key", "chunk_pos", "content", "embedding")
 
 
-def append_to_vector_table(existing: DataFrame, appended: DataFrame, folder: str) -> DataFrame:
-    """Append rows to the vector table's append folder; return the whole table.
+def append_to_vector_table(stored: DataFrame, chunks: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Append embedded chunks to the vector table; return its rows before and the new ones.
 
-    Existing rows are never rewritten: new rows land in ``folder`` with
-    append mode, and the table reads as the existing rows plus that folder.
+    The table is ``stored``, which is never rewritten, plus what earlier calls
+    appended to the folder ``table``.  New rows get the IDs after the largest
+    one; chunks with a wrong-sized embedding go to ``rejected`` beside them.
     """
-    appended.write.mode("append").parquet(folder)
-    added = existing.sparkSession.read.schema(CHUNK_VECTOR_SCHEMA).parquet(folder)
-    return existing.unionByName(added)
-
-
-def vector_append(spark: SparkSession, root: str) -> DataFrame:
-    """Embedded chunks appended under serial IDs after the current maximum.
-
-    Returns the appended rows; chunks whose embedding lacks exactly 384
-    values are written to a rejects folder with their chunk.
+    spark = stored.sparkSession
+    folder = posixpath.join(table, "appended")
+    before = stored.unionByName(read_if_present(spark, folder, CHUNK_VECTOR_SCHEMA))
+    appended, rejected = append_vectors(before, chunks, EMBEDDING_DIM)
+    rejected.write.mode("append").parquet(posixpath.join(table, "rejected"))
+    new = posixpath.join(new_run_dir(spark, "new_vectors"), "rows")
+    appended.write.parquet(new)
+    added = spark.read.schema(CHUNK_VECTOR_SCHEMA).parquet(new)
+    added.write.mode("append").parquet(folder)
+    return before, added
+
+
+def vector_append(
+    spark: SparkSession, root: str, table: str | None = None, encoder_factory=HashingEncoder
+) -> DataFrame:
+    """Embedded chunks appended to the vector table under serial IDs.
+
+    Returns the appended rows.  Runs that name the same ``table`` folder add
+    to one table; without it the job starts a new one.
     """
+    table = table or new_run_dir(spark, "vector_append")
     shared_dir(spark)
-    run = new_run_dir(spark, "vector_append")
-    existing = read_table(spark, root, "chunk_vectors")
-    appended, rejected = append_vectors(existing, chunk_embed(spark, root), EMBEDDING_DIM)
-    rejected.write.mode("append").parquet(posixpath.join(run, "rejected"))
-    folder = posixpath.join(run, "chunk_vectors_appended")
-    append_to_vector_table(existing, appended, folder)
-    return spark.read.schema(CHUNK_VECTOR_SCHEMA).parquet(folder)
+    chunks = embed_chunks(sentence_chunks(spark, root), encoder_factory)
+    return append_to_vector_table(read_table(spark, root, "chunk_vectors"), chunks, table)[1]
 
 
-def document_index_job(spark: SparkSession, root: str) -> DataFrame:
+def document_index_job(
+    spark: SparkSession, root: str, table: str | None = None, encoder_factory=HashingEncoder
+) -> DataFrame:
     """Read, chunk, embed and append every current document to the vector table.
 
-    Undecodable documents and chunks with a wrong-sized embedding are
-    quarantined; new rows are appended after the table's largest ID and the
-    whole table (existing rows untouched, plus the new ones) is returned.
+    Returns the whole table, new rows included.  Undecodable documents and
+    chunks with a wrong-sized embedding are quarantined in the ``table``
+    folder, a new one unless given.
     """
+    table = table or new_run_dir(spark, "document_index")
     shared_dir(spark)
-    run = new_run_dir(spark, "document_index")
-    existing = read_table(spark, root, "chunk_vectors")
-    docs = read_documents(spark, root, posixpath.join(run, "quarantine"))
-    chunks = embed_chunks(split_chunks(docs, ["doc_key"]))
-    appended, rejected = append_vectors(existing, chunks, EMBEDDING_DIM)
-    rejected.write.mode("append").parquet(posixpath.join(run, "rejected"))
-    return append_to_vector_table(existing, appended, posixpath.join(run, "chunk_vectors_appended"))
+    docs = read_documents(spark, root, posixpath.join(table, "quarantine"))
+    chunks = embed_chunks(split_chunks(docs, ["doc_key"]), encoder_factory)
+    before, added = append_to_vector_table(read_table(spark, root, "chunk_vectors"), chunks, table)
+    return before.unionByName(added)
 
 
 def chunk_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Merging candle firings and anomalies into the stored result tables.
 
-The stored tables are read from the table folder and never rewritten in
-place: each job writes the merged table to a new folder under the shared
-job folder and returns it.
+The tables of the input folder are the starting state and are never written.
+A job keeps its own table in a folder, so that later runs on the same folder
+go on from what earlier ones stored.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tickforge.config import new_run_dir, use_utc
 from tickforge.functions.timekeys import micros
 from tickforge.operators.merge import (
+    absent_rows,
     anomaly_rows,
     firing_anomalies,
     guarded_merge,
@@ -24,48 +26,50 @@ from tickforge.operators.merge import (
 )
 from tickforge.plans.market import ohlc_minute
 from tickforge.sources.snapshots import SnapshotStore
-from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, read_table
+from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, read_if_present, read_table
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def update_candles(
+    spark: SparkSession, root: str, table: str | None, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Put ``merge(candles)`` in place of the stored candles; return them.
 
-
-def write_table(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return _stored(spark, path, schema)
+    The table lives in the folder ``table``, a new one unless given, and
+    starts as the candles of ``root``.  Each call commits a new version, and
+    readers of the folder see the newest one whole.
+    """
+    store = SnapshotStore(spark, table or new_run_dir(spark, "candles"))
+    last = store.last_batch()
+    if last is None:
+        stored = read_table(spark, root, "ohlc_results")
+    else:
+        stored = store.read("ohlc_results", CANDLE_TABLE_SCHEMA)
+    store.commit(0 if last is None else last + 1, {"ohlc_results": merge(stored)}, checked=True)
+    return store.read("ohlc_results", CANDLE_TABLE_SCHEMA)
 
 
 def firing_order() -> list:
     return [F.col("fired_at"), F.col("firing_id")]
 
 
-def upsert_guarded(spark: SparkSession, root: str) -> DataFrame:
+def upsert_guarded(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Stored candles after the guarded upsert of every candle firing."""
     use_utc(spark)
-    merged = guarded_merge(
-        read_table(spark, root, "ohlc_results"), read_table(spark, root, "candle_firings"), firing_order()
-    )
-    out = posixpath.join(new_run_dir(spark, "upsert_guarded"), "ohlc_results")
-    return write_table(spark, merged, out, CANDLE_TABLE_SCHEMA)
+    firings = read_table(spark, root, "candle_firings")
+    return update_candles(spark, root, table, lambda stored: guarded_merge(stored, firings, firing_order()))
 
 
-def upsert_replace(spark: SparkSession, root: str) -> DataFrame:
+def upsert_replace(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Stored candles keeping, per key, the version that saw most ticks."""
     use_utc(spark)
-    merged = replace_merge(
-        read_table(spark, root, "ohlc_results"), read_table(spark, root, "candle_firings"), firing_order()
-    )
-    out = posixpath.join(new_run_dir(spark, "upsert_replace"), "ohlc_results")
-    return write_table(spark, merged, out, CANDLE_TABLE_SCHEMA)
+    firings = read_table(spark, root, "candle_firings")
+    return update_candles(spark, root, table, lambda stored: replace_merge(stored, firings, firing_order()))
 
 
-def candle_backfill_batch(spark: SparkSession, root: str) -> DataFrame:
+def candle_backfill_batch(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Backfill one-minute candles from every tick into the stored candles."""
     candles = ohlc_minute(spark, root)
-    merged = guarded_merge(read_table(spark, root, "ohlc_results"), candles, [F.lit(0)])
-    out = posixpath.join(new_run_dir(spark, "candle_backfill"), "ohlc_results")
-    return write_table(spark, merged, out, CANDLE_TABLE_SCHEMA)
+    return update_candles(spark, root, table, lambda stored: guarded_merge(stored, candles, [F.lit(0)]))
 
 
 def new_firing_anomalies(firings: DataFrame) -> DataFrame:
@@ -83,13 +87,19 @@ def new_firing_anomalies(firings: DataFrame) -> DataFrame:
     return anomaly_rows(with_ids)
 
 
-def anomaly_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Stored anomalies plus one new anomaly per qualifying firing."""
+def anomaly_insert_if_absent(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Stored anomalies plus one new anomaly per qualifying firing.
+
+    Only new rows are written, appended to the folder ``table`` (a new one
+    unless given); firings seen before add nothing.
+    """
     use_utc(spark)
-    stored = read_table(spark, root, "anomalies")
-    merged = insert_if_absent(stored, new_firing_anomalies(read_table(spark, root, "candle_firings")))
-    out = posixpath.join(new_run_dir(spark, "anomaly_insert"), "anomalies")
-    return write_table(spark, merged, out, ANOMALY_TABLE_SCHEMA)
+    table = table or posixpath.join(new_run_dir(spark, "anomaly_insert"), "anomalies")
+    base = read_table(spark, root, "anomalies")
+    stored = base.unionByName(read_if_present(spark, table, ANOMALY_TABLE_SCHEMA))
+    fresh = absent_rows(stored, new_firing_anomalies(read_table(spark, root, "candle_firings")))
+    fresh.write.mode("append").parquet(table)
+    return base.unionByName(spark.read.schema(ANOMALY_TABLE_SCHEMA).parquet(table))
 
 
 def commit_candles_and_anomalies(

@@ -15,6 +15,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.sources.tables import read_if_present
+
 _LOG_SCHEMA = "batch_id BIGINT, version STRING, committed_at TIMESTAMP"
 
 
@@ -25,12 +27,7 @@ class SnapshotStore:
         self.log_path = posixpath.join(root, "_commits")
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _LOG_SCHEMA)
-            raise
+        return read_if_present(self.spark, self.log_path, _LOG_SCHEMA)
 
     def last_batch(self) -> int | None:
         row = self._log().agg(F.max("batch_id").alias("b")).first()
@@ -76,12 +73,6 @@ def read_appended(store: SnapshotStore, name: str, schema: str) -> DataFrame:
     version folder; rows of batches that were written but never committed
     are left out.
     """
-    spark = store.spark
     committed = store._log().select("batch_id")
-    try:
-        rows = spark.read.schema(schema).parquet(posixpath.join(store.root, "v*", name))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    rows = read_if_present(store.spark, posixpath.join(store.root, "v*", name), schema)
     return rows.join(committed, "batch_id", "left_semi")

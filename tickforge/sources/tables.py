@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TICK_SCHEMA = (
@@ -71,6 +72,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``; none if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer partitions than the cluster has cores.
 
