@@ -1,7 +1,7 @@
 """Physical plan shape of the hot jobs."""
 
 from tests.conftest import data_dir
-from tickforge.plans import dashboard, market, merges
+from tickforge.plans import dashboard, lateness, market, merges
 
 
 def _plan(df) -> str:
@@ -20,6 +20,13 @@ def test_candle_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<arrival_id:bigint,value:string,record_ts:timestamp>" in scan
 
 
+def test_late_ticks_are_labelled_where_they_are_read(spark):
+    plan = _plan(lateness.events_late_tick_audit(spark, data_dir("sf0.01")))
+    ticks = plan.split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in ticks and "Exchange hashpartitioning" not in ticks
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_dashboard_limit_is_a_top_n(spark):
     plan = _plan(dashboard.latest_candles(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan and "Exchange hashpartitioning" not in plan

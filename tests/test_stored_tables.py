@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickforge.operators.embed import HashingEncoder
-from tickforge.plans import documents, merges
+from tickforge.plans import documents, market, merges
 from tickforge.sources.tables import read_table
 
 
@@ -61,3 +61,10 @@ def test_candles_are_replaced_in_their_table(spark, tmp_path):
     filled = merges.candle_backfill_batch(spark, root, table)
     assert filled.select(keys).distinct().count() == filled.count() >= len(before)
     assert first.select(keys).exceptAll(filled.select(keys)).count() == 0
+
+
+def test_quarantine_keeps_each_rejected_record_once(spark, tmp_path):
+    table = str(tmp_path / "quarantine")
+    first = market.tick_rejects(spark, data_dir("sf0.001"), table).count()
+    assert first > 0
+    assert market.tick_rejects(spark, data_dir("sf0.001"), table).count() == first

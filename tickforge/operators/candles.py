@@ -37,6 +37,7 @@ def ohlc(
     window: str = CANDLE_WINDOW,
     tiebreak: Sequence[str] = ("arrival_id",),
     keys: Sequence[str] = (),
+    measures: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Candles per symbol and epoch-aligned tumbling event-time window.
 
@@ -44,8 +45,10 @@ def ohlc(
     open and the first ID come from the first tick, close and the last ID
     from the last, high and low are the extreme prices and ``event_count``
     counts ticks, duplicates included.  Windows are half-open and an empty
-    window gives no row.  ``keys`` adds grouping columns before the symbol.
+    window gives no row.  ``keys`` adds grouping columns before the symbol
+    and ``measures`` further aggregates, by name, after the candle's columns.
     """
+    measures = measures or {}
     order = F.struct("event_time", "message_id", *tiebreak)
     return (
         ticks.groupBy(*keys, "symbol", F.window("event_time", window).alias("_w"))
@@ -57,6 +60,7 @@ def ohlc(
             F.count(F.lit(1)).alias("event_count"),
             F.min_by("message_id", order).alias("first_message_id"),
             F.max_by("message_id", order).alias("last_message_id"),
+            *(total.alias(name) for name, total in measures.items()),
         )
         .select(
             *keys,
@@ -64,10 +68,46 @@ def ohlc(
             F.col("_w.start").alias("window_start"),
             F.col("_w.end").alias("window_end"),
             *CANDLE_COLUMNS[3:],
+            *measures,
         )
     )
 
 
+def daily_report(ticks: DataFrame) -> DataFrame:
+    """Prices, traded volume and anomalous minutes per symbol and UTC day.
+
+    Days are put together from one-minute candles, so ticks are shuffled
+    once.  ``volume`` is NULL if no tick of the day has one, and ``vwap`` (the
+    volume-weighted average price) also if the volumes add up to 0.
+    """
+    minutes = ohlc(
+        ticks, measures={"volume": F.sum("volume"), "turnover": F.sum(F.col("price") * F.col("volume"))}
+    )
+    days = minutes.groupBy("symbol", F.to_date("window_start").alias("day")).agg(
+        F.min_by("open", "window_start").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "window_start").alias("close"),
+        F.sum("event_count").alias("ticks"),
+        F.sum("volume").alias("volume"),
+        F.sum("turnover").alias("turnover"),
+        F.count_if(is_anomaly(change_pct(F.col("open"), F.col("close")))).alias("anomaly_minutes"),
+    )
+    return days.select(
+        "symbol",
+        "day",
+        "open",
+        "high",
+        "low",
+        "close",
+        change_pct(F.col("open"), F.col("close")).alias("price_change_pct"),
+        "ticks",
+        "volume",
+        F.try_divide("turnover", "volume").alias("vwap"),
+        "anomaly_minutes",
+    )
+
+
 def change_pct(open_: Column, close: Column) -> Column:
     """``(close - open) / open * 100`` in doubles, NULL for a zero open."""
     return F.try_divide(close - open_, open_) * F.lit(100.0)

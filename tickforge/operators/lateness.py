@@ -21,10 +21,12 @@ gcd(window, delay, lateness)``.  The job therefore:
      bucket's earliest arrival (a map-side-combined hash aggregate);
   2. takes a suffix minimum over buckets and thresholds, a table with one
      row per occupied bucket, not per tick;
-  3. joins each tick to the first arrivals of its two thresholds.
+  3. gives each tick the first arrivals of its window's two thresholds,
+     from a table with one row per window.
 
 No window function ever runs over all ticks, and a hot symbol or a burst
-of arrivals only adds rows to the pre-aggregated side.
+of arrivals only adds rows to the pre-aggregated side.  Ticks are labelled
+where they are read: the window table is sent to them while it is small.
 """
 
 from __future__ import annotations
@@ -34,10 +36,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.config import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS
+from tickforge.config import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS, shared_dir
 from tickforge.functions.timekeys import micros, packed_key
 
 _US = 1_000_000
+#: Most windows that are sent to every task; more are joined by a shuffle.
+BROADCAST_WINDOWS = 1_000_000
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -98,15 +102,12 @@ def label_lateness(
     window_seconds: int = 60,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
     lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
-    seed_max_event: Column | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``label`` and helper keys.
 
     Adds ``_a`` (arrival key), ``_fire_first`` (first arrival key with the
     largest event time at or past ``E + delay``) and ``_drop_first`` (same
-    for ``E + delay + lateness``).  ``seed_max_event`` is the largest event
-    time of ticks that arrived before this table (a stream's earlier
-    batches); it counts as arriving before every row.
+    for ``E + delay + lateness``).
     """
     w_us = window_seconds * _US
     delay_us = delay_seconds * _US
@@ -117,27 +118,22 @@ def label_lateness(
     base = base.withColumn("_E", F.floor(F.col("_ev") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us))
     # Window ends come from the small bucket table: the grid divides the
     # window length, so a bucket lies inside exactly one window.
-    buckets = arrival_buckets(base.select("_ev", "_a"), grid)
+    shared_dir(ticks.sparkSession)
+    buckets = arrival_buckets(base.select("_ev", "_a"), grid).checkpoint()
     ends = buckets.select((F.floor(F.col("_k") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us)).alias("_E")).distinct()
     thresholds = ends.select((F.col("_E") + F.lit(delay_us)).alias("_t")).unionByName(
         ends.select((F.col("_E") + F.lit(drop_us)).alias("_t"))
     )
     reach = first_arrivals(base.select("_ev", "_a"), thresholds, grid, buckets)
-    fire = reach.select(F.col("_t").alias("_tf"), F.col("_first").alias("_fire_first"))
-    drop = reach.select(F.col("_t").alias("_td"), F.col("_first").alias("_drop_first"))
-    joined = (
-        base.join(fire, F.col("_E") + F.lit(delay_us) == F.col("_tf"), "left")
-        .join(drop, F.col("_E") + F.lit(drop_us) == F.col("_td"), "left")
-        .drop("_tf", "_td")
-    )
-    seeded_late = F.lit(False)
-    seeded_drop = F.lit(False)
-    if seed_max_event is not None:
-        seed = micros(seed_max_event)
-        seeded_late = F.coalesce(seed >= F.col("_E") + F.lit(delay_us), F.lit(False))
-        seeded_drop = F.coalesce(seed >= F.col("_E") + F.lit(drop_us), F.lit(False))
-    dropped = seeded_drop | F.coalesce(F.col("_drop_first") < F.col("_a"), F.lit(False))
-    late = seeded_late | F.coalesce(F.col("_fire_first") < F.col("_a"), F.lit(False))
+    fire = reach.select((F.col("_t") - F.lit(delay_us)).alias("_E"), F.col("_first").alias("_fire_first"))
+    drop = reach.select((F.col("_t") - F.lit(drop_us)).alias("_E"), F.col("_first").alias("_drop_first"))
+    windows = ends.join(fire, "_E", "left").join(drop, "_E", "left").withColumnRenamed("_E", "_window")
+    # A window holds at least one bucket, so buckets bound the window table.
+    if buckets.count() <= BROADCAST_WINDOWS:
+        windows = F.broadcast(windows)
+    joined = base.join(windows, F.col("_E") == F.col("_window"), "left").drop("_window")
+    dropped = F.coalesce(F.col("_drop_first") < F.col("_a"), F.lit(False))
+    late = F.coalesce(F.col("_fire_first") < F.col("_a"), F.lit(False))
     return joined.select(
         *[c for c in joined.columns if c not in ("_E",)],
         F.timestamp_micros(F.col("_E") - F.lit(w_us)).alias("window_start"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickforge.config import new_run_dir, shared_dir, use_utc
 from tickforge.operators import candles as C
 from tickforge.operators.sequencing import sequence_numbers
-from tickforge.sources.tables import CANDLE_TABLE_SCHEMA, read_table, spread_if_narrow
+from tickforge.sources.tables import CANDLE_TABLE_SCHEMA, read_if_present, read_table, spread_if_narrow
 from tickforge.sources.ticks import (
     decoded_ticks,
     event_time_sources,
@@ -23,6 +23,8 @@ from tickforge.sources.ticks import (
     rejected_ticks,
 )
 
+QUARANTINE_SCHEMA = "arrival_id BIGINT, reason STRING, value STRING, record_ts TIMESTAMP"
+
 
 def raw_ticks(spark: SparkSession, root: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, root, "tick_feed"))
@@ -38,10 +40,19 @@ def tick_decode(spark: SparkSession, root: str) -> DataFrame:
     return ticks(spark, root)
 
 
-def tick_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tick records that cannot become ticks, with the reason."""
+def tick_rejects(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Raw tick records that cannot become ticks, with the reason.
+
+    They are kept in a quarantine table: the one at ``table``, where records
+    that it already holds are not added again, or else a new one.  Returns
+    the whole table.
+    """
     use_utc(spark)
-    return rejected_ticks(raw_ticks(spark, root))
+    path = table or posixpath.join(new_run_dir(spark, "tick_rejects"), "quarantine")
+    rejected = rejected_ticks(raw_ticks(spark, root))
+    known = read_if_present(spark, path, QUARANTINE_SCHEMA).select("arrival_id")
+    rejected.join(known, "arrival_id", "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def event_time_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +71,11 @@ def ohlc_hourly(spark: SparkSession, root: str) -> DataFrame:
     return C.ohlc(ticks(spark, root), "1 hour")
 
 
+def daily_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-day report of every symbol over every accepted tick."""
+    return C.daily_report(ticks(spark, root))
+
+
 def price_change(spark: SparkSession, root: str) -> DataFrame:
     """Open-to-close percent change of every one-minute candle."""
     return C.price_changes(ohlc_minute(spark, root))
