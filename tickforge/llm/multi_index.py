@@ -5,6 +5,11 @@ per half give their square in cells.  A query ranks the centroids of each half
 and walks pairs of them by summed distance, nearest first, with a heap, until
 the cells it has met hold a given share of all vectors.  Every vector of those
 cells is scored exactly.
+
+Long vectors can have the largest inner products and still lie far away.  Each
+half therefore gets one more component, which brings all indexed halves to the
+same length and is 0 in queries: the nearest is then the one with the largest
+inner product.
 """
 
 from __future__ import annotations
@@ -42,6 +47,12 @@ def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres * centres).sum(axis=1) - 2 * points @ centres.T
 
 
+def levelled(points: np.ndarray, longest: float) -> np.ndarray:
+    """``points`` with one more component, which makes every squared length ``longest``."""
+    missing = np.maximum(longest - np.einsum("ij,ij->i", points, points), 0)
+    return np.column_stack([points, np.sqrt(missing)])
+
+
 def nearest_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> list[int]:
     """Cells by summed half distances, nearest first, until they hold ``wanted`` vectors."""
     rows, columns = first.argsort(), second.argsort()
@@ -137,15 +148,20 @@ def nearest_vectors(
         return vectors.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0)
     points = _matrix(sample["embedding"].combine_chunks())
     half = points.shape[1] // 2
-    books = kmeans(points[:, :half], centroids), kmeans(points[:, half:], centroids)
+    squares = F.transform("embedding", lambda x: x * x)
+    parts_of = F.slice(squares, 1, half), F.slice(squares, half + 1, points.shape[1])
+    longest = tuple(vectors.agg(*(F.max(F.aggregate(p, F.lit(0.0), lambda a, x: a + x)) for p in parts_of)).first())
+    books = tuple(
+        kmeans(levelled(part, most), centroids) for part, most in zip((points[:, :half], points[:, half:]), longest)
+    )
     columns = len(books[1])
 
     def place(batches):
         for batch in batches:
             if batch.num_rows:
                 rows = _matrix(batch.column(1))
-                first = distances(rows[:, :half], books[0]).argmin(axis=1)
-                cells = first * columns + distances(rows[:, half:], books[1]).argmin(axis=1)
+                first = distances(levelled(rows[:, :half], longest[0]), books[0]).argmin(axis=1)
+                cells = first * columns + distances(levelled(rows[:, half:], longest[1]), books[1]).argmin(axis=1)
                 yield batch.append_column("cell", pa.array(cells, pa.int64()))
 
     placed = cut_lineage(vectors.mapInArrow(place, "vec_id BIGINT, embedding ARRAY<DOUBLE>, cell BIGINT"))
@@ -170,7 +186,10 @@ def nearest_vectors(
             if not batch.num_rows:
                 continue
             asked = _matrix(batch.column(1))
-            near = distances(asked[:, :half], books[0]), distances(asked[:, half:], books[1])
+            zero = np.zeros(len(asked))
+            near = [
+                distances(np.column_stack([part, zero]), book) for part, book in zip((asked[:, :half], asked[:, half:]), books)
+            ]
             met_cells, met_blocks = [], []
             for a, b in zip(*near):
                 met = np.array(nearest_cells(a, b, sizes, wanted))
