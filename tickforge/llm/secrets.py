@@ -3,7 +3,8 @@
 Patterns give candidates with their places.  A value is then judged by who
 holds it: the distinct documents and the distinct owners in the whole corpus.
 A credential that several owners carry was copied from somewhere, such as a
-manual; one that a single owner carries looks live.  Tokens that no pattern
+manual; one that a single owner carries looks live.  Copies of one text have
+one owner, since copying a document does not make its secrets examples.  Tokens that no pattern
 names are too common to report by their shape, so they count only if they
 look live.
 """
@@ -89,19 +90,22 @@ def find_secrets(
     ``(start, kind_order, end, kind, documents, owners, live)``, ordered by
     place, in code points with the end exclusive.  A value looks live if
     fewer than ``example_owners`` distinct owners hold it; a null owner is
-    no owner.  Null and empty texts have no spans.
+    no owner, and equal texts all belong to the smallest of theirs.  Null and empty texts have no spans.
     """
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     found = [spans(text, n, *pattern) for n, pattern in enumerate((*PATTERNS, BARE))]
     scanned = docs.select(
-        docs[id_column].alias("doc_id"), docs[owner_column].alias("owner"), F.concat(*found).alias("found")
+        docs[id_column].alias("doc_id"),
+        docs[owner_column].alias("owner"),
+        F.xxhash64(text).alias("copy"),
+        F.concat(*found).alias("found"),
     )
     scanned = cut_lineage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    held = scanned.where(F.size("found") > 0).select("row", "doc_id", "owner", F.inline("found"))
-    holders = held.select("value", "doc_id", "owner").distinct().groupBy("value").agg(
-        F.count_distinct("doc_id").alias("documents"), F.count_distinct("owner").alias("owners")
-    )
-    judged = held.join(holders, "value").withColumn("live", F.col("owners") < example_owners)
+    held = scanned.where(F.size("found") > 0).select("row", "doc_id", "owner", "copy", F.inline("found"))
+    documents = held.groupBy("value").agg(F.count_distinct("doc_id").alias("documents"))
+    texts = held.groupBy("value", "copy").agg(F.min("owner").alias("owner"))
+    owners = texts.groupBy("value").agg(F.count_distinct("owner").alias("owners"))
+    judged = held.join(documents.join(owners, "value"), "value").withColumn("live", F.col("owners") < example_owners)
     judged = judged.where((F.col("kind") != BARE[0]) | F.col("live"))
     span = F.struct("start", "kind_order", "end", "kind", "documents", "owners", "live")
     listed = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
