@@ -4,6 +4,7 @@ For each language, Bayes' rule combines how likely the text is under a model
 of character triples, how likely its author declares what the markup says, and
 how common the language is on the host.  Host frequencies are smoothed towards
 those of the address suffix, and these towards the frequencies over all rows.
+Texts that are unlikely in every known language are in an unknown one.
 """
 
 from __future__ import annotations
@@ -45,22 +46,28 @@ def triples(text: str) -> np.ndarray:
 
 
 class Triples(NamedTuple):
-    """Log-likelihoods of hashed triples, one column for each language."""
+    """Log-likelihoods of hashed triples, one column for each language.
+
+    ``floors`` are the means over a text's triples below which it is not in
+    the language: halfway from the language's own texts to triples at random.
+    """
 
     languages: list[str]
     logs: np.ndarray
+    floors: np.ndarray
 
 
 def learn_triples(labelled: DataFrame, most_rows: int = 10_000) -> Triples:
     """Triple frequencies for each language of ``(text, language)`` rows.
 
-    Fitted on at most ``most_rows`` distinct texts, the first by a hash.
-    Rows without a language are left out.
+    Fitted on about ``most_rows`` distinct texts of each language, chosen by a
+    hash, or on all if it has fewer.  Rows without a language are left out.
     """
     rows = labelled.toDF("text", "language").where("text IS NOT NULL AND trim(language) <> ''")
-    rows = rows.withColumn("order", F.xxhash64("text"))
-    last = rows.select("order").distinct().orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
-    chosen = rows.where(F.col("order") <= F.lit(last)).select("text", F.lower("language"))
+    rows = rows.select("text", F.lower("language").alias("language"), F.xxhash64("text").alias("draw"))
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
+    drawn = F.pmod("draw", F.lit(1 << 30)) * F.col("texts") < F.lit(most_rows << 30)
+    chosen = rows.join(F.broadcast(sizes), "language").where(drawn).select("text", "language")
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}
@@ -77,8 +84,11 @@ def learn_triples(labelled: DataFrame, most_rows: int = 10_000) -> Triples:
     table = counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["language"].unique())
     sums = np.full((BUCKETS, len(languages)), 0.5)
-    sums[table["bucket"].to_numpy(int), table["language"].map(languages.index).to_numpy(int)] += table["n"].to_numpy()
-    return Triples(languages, np.log(sums / sums.sum(axis=0)).astype(np.float32))
+    buckets, columns, n = table["bucket"].to_numpy(int), table["language"].map(languages.index).to_numpy(int), table["n"].to_numpy()
+    sums[buckets, columns] += n
+    logs = np.log(sums / sums.sum(axis=0)).astype(np.float32)
+    own = np.bincount(columns, n * logs[buckets, columns], len(languages)) / np.bincount(columns, n, len(languages))
+    return Triples(languages, logs, (own - np.log(BUCKETS)) / 2)
 
 
 def _largest(values: str) -> Column:
@@ -100,9 +110,9 @@ def identify_languages(
     is right with probability ``declared_right``; one outside the model's
     languages, or none, says nothing.  ``weight`` is how many rows of a host
     weigh as much as what its suffix suggests.  A row is accepted if its text
-    has letters and the probability reaches ``least_probability``.  Without
-    letters the other evidence still names a language; if the model knows no
-    language, it is null.
+    has letters, is likely enough in some language of the model and the
+    probability reaches ``least_probability``.  Without letters the other
+    evidence still names a language; if the model knows no language, it is null.
     """
     count = len(model.languages)
     if not count:
@@ -110,14 +120,20 @@ def identify_languages(
 
     def read(batches):
         for batch in batches:
-            likelihoods, sizes = [], []
+            likelihoods, sizes, fits = [], [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 found = triples(visible_text(text) if markup else text)
                 likelihoods.append(model.logs[found].sum(axis=0, dtype=np.float64))
                 sizes.append(float(len(found)))
-            arrays = [batch.column(0), *batch.columns[2:], pa.array(likelihoods, pa.list_(pa.float64())), pa.array(sizes)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "declared", "suffix", "host", "likelihoods", "triples"])
+                # The mean of few triples varies, by about 2 over the root of their number.
+                least = len(found) * model.floors - 2 * np.sqrt(len(found))
+                fits.append(len(found) > 0 and bool((likelihoods[-1] >= least).any()))
+            measured = pa.array(likelihoods, pa.list_(pa.float64())), pa.array(sizes, pa.float64()), pa.array(fits, pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *batch.columns[2:], *measured],
+                ["id", "declared", "suffix", "host", "likelihoods", "triples", "fits"],
+            )
 
     strings = rows.select(
         F.col("id").cast("bigint"),
@@ -127,7 +143,8 @@ def identify_languages(
         F.coalesce(F.col("host").cast("string"), F.lit("")),
     )
     read_rows = strings.mapInArrow(
-        read, "id BIGINT, declared STRING, suffix STRING, host STRING, likelihoods ARRAY<DOUBLE>, triples DOUBLE"
+        read,
+        "id BIGINT, declared STRING, suffix STRING, host STRING, likelihoods ARRAY<DOUBLE>, triples DOUBLE, fits BOOLEAN",
     )
     names = F.array(*map(F.lit, model.languages))
     known = F.array_contains(names, F.coalesce("declared", F.lit("")))
@@ -141,9 +158,9 @@ def identify_languages(
     # Neighbouring triples repeat each other, so a long text counts as a shorter one.
     share = F.least(F.lit(1.0), INDEPENDENT / F.greatest("triples", F.lit(1.0)))
     evidence = F.zip_with(F.transform("likelihoods", lambda x: x * share), said, lambda a, b: a + b)
-    seen = cut_lineage(read_rows.select("id", "suffix", "host", "triples", evidence.alias("evidence")))
+    seen = cut_lineage(read_rows.select("id", "suffix", "host", "fits", evidence.alias("evidence")))
 
-    guesses = seen.where("triples > 0").groupBy("suffix", "host", _largest("evidence").alias("guess")).count()
+    guesses = seen.where("fits").groupBy("suffix", "host", _largest("evidence").alias("guess")).count()
 
     def tally(*keys: str) -> DataFrame:
         by_guess = [F.sum(F.when(F.col("guess") == i + 1, F.col("count")).otherwise(0)) for i in range(count)]
@@ -160,8 +177,8 @@ def identify_languages(
     hosts = tally("suffix", "host").join(suffixes, "suffix").select("suffix", "host", smoothed(F.col("by_suffix")).alias("prior"))
     joined = seen.join(hosts, ["suffix", "host"], "left").withColumn("prior", F.coalesce("prior", overall))
     logs = F.zip_with("evidence", "prior", lambda e, p: e + F.log(p))
-    best = joined.select("id", "triples", logs.alias("logs")).withColumn("best", F.array_max("logs"))
+    best = joined.select("id", "fits", logs.alias("logs")).withColumn("best", F.array_max("logs"))
     sums = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
-    final = best.select("id", "triples", F.get(names, _largest("logs") - 1).alias("language"), (1 / sums).alias("probability"))
-    accepted = (F.col("triples") > 0) & (F.col("probability") >= least_probability)
+    final = best.select("id", "fits", F.get(names, _largest("logs") - 1).alias("language"), (1 / sums).alias("probability"))
+    accepted = F.col("fits") & (F.col("probability") >= least_probability)
     return final.select("id", "language", "probability", accepted.alias("accepted"))
