@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tickforge.llm import (
     decontaminate,
     language,
+    lexical_search,
     line_dedup,
+    manifest,
     maxent,
     multi_index,
     packing,
@@ -18,6 +20,7 @@ from tickforge.llm import (
     secrets,
     simhash,
     toxicity,
+    vector_dedup,
 )
 from tickforge.sources.tables import read_table
 
@@ -161,3 +164,40 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether they notice a changed row.
+
+    Every seventh document or so, by a hash of its id, is checked with one
+    character too many in ``n_chars``.
+    """
+    docs = read_table(spark, root, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = F.when(tampered, leaf(F.col("n_chars").cast("decimal(20,0)") + 1))
+    found = manifest.dataset_manifest(docs, leaf(F.col("n_chars")), F.col("lang"), claimed)
+    siblings = F.array_join(F.transform("proof", lambda s: F.substring(s, 2, 64)), "")
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of each vector among those with its label; one of each group is kept."""
+    groups = vector_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
