@@ -5,14 +5,21 @@ fixed masks each pick some of the next words and hash those alone, so words at
 the places a mask ignores may differ.  Equal hashes pair a document position
 with a passage position; the words around such a hit are then compared along
 that alignment.
+
+Passages shorter than a window have masks of their own: their words are cut
+into two more parts than may differ, and each mask ignores as many parts as
+words may differ, so one of them ignores exactly those.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that each mask looks at (1) and ignores (0).
+#: Words of a passage of full length that each mask looks at (1) and ignores (0).
 MASKS = ("111101", "1101011", "10110011")
 #: Most seeds that are sent to every task; more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
@@ -24,18 +31,34 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: DataFrame, *kept: str) -> DataFrame:
+def short_masks(words: int, similarity: float) -> list[tuple[str, int]]:
+    """Masks for a passage of few ``words``, and the word where each begins."""
+    changed = words - ceil(similarity * words)
+    bounds = [words * i // (changed + 2) for i in range(changed + 3)]
+    found = []
+    for ignored in combinations(range(changed + 2), changed):
+        mask = ["1"] * words
+        for part in ignored:
+            mask[bounds[part] : bounds[part + 1]] = "0" * (bounds[part + 1] - bounds[part])
+        if "1" in mask:
+            found.append(("".join(mask).strip("0"), mask.index("1")))
+    return found
+
+
+def seed(mask: str, position: Column) -> Column:
+    """Hash of the words that ``mask`` looks at from ``position``; null where it does not fit."""
+    hashed = F.xxhash64(F.lit(mask), *(F.get("words", position + i) for i, bit in enumerate(mask) if bit == "1"))
+    return F.when(position + len(mask) <= F.size("words"), hashed)
+
+
+def seeds(words: DataFrame, masks: list[str], *kept: str) -> DataFrame:
     """``kept``, position and seed hash of every mask at every position of ``words``."""
-    span = max(map(len, MASKS))
-    at = F.col("position")
-    hashes = [
-        F.xxhash64(F.lit(n), *(F.get("words", at + i) for i, bit in enumerate(mask) if bit == "1"))
-        for n, mask in enumerate(MASKS)
-    ]
     # No filter on the size: the optimizer would hash every text once more for it.
-    positions = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
-    places = words.select(*kept, "words", F.explode(positions).alias("position"))
-    return places.select(*kept, "words", "position", F.explode(F.array(*hashes)).alias("seed"))
+    last = F.size("words") - min(map(len, masks))
+    places = words.select(*kept, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
+    return places.select(
+        *kept, "words", "position", F.explode(F.array(*(seed(m, F.col("position")) for m in masks))).alias("seed")
+    )
 
 
 def leaked_passages(
@@ -55,20 +78,24 @@ def leaked_passages(
     passage's first (below 0 if the document begins inside it).  A pair
     counts if some ``window`` consecutive words of the passage, or all words
     of a shorter one, equal the aligned words of the document in a share of
-    at least ``similarity``.  Passages and documents of fewer than eight
-    words are never reported.  Null texts are empty, rows that share an id
+    at least ``similarity``.  Null texts are empty, rows that share an id
     are one document, and an empty side gives no rows.
     """
     passages = benchmark.select(
         benchmark[item_id_column].alias("item_id"), word_hashes(benchmark[item_text_column]).alias("words")
     )
-    probes = seeds(passages, "item_id").select(
-        "seed", "item_id", F.col("position").alias("item_position"), F.size("words").alias("item_words")
-    )
+    lengths = [n for (n,) in passages.select(F.size("words")).where(F.size("words").between(1, window - 1)).distinct().collect()]
+    short = {n: short_masks(n, similarity) for n in lengths}
+    masks = sorted({*MASKS, *(mask for own in short.values() for mask, _ in own)})
+    kept = "seed", "item_id", F.col("position").alias("item_position"), F.size("words").alias("item_words")
+    probes = seeds(passages.where(F.size("words") >= window), list(MASKS), "item_id").select(*kept)
+    for n, own in short.items():
+        starts = F.array(*(F.struct(seed(m, F.lit(at)).alias("seed"), F.lit(at).alias("position")) for m, at in own))
+        probes = probes.unionByName(passages.where(F.size("words") == n).select("*", F.inline(starts)).select(*kept))
     texts = docs.select(docs[id_column].alias("doc_id"), word_hashes(docs[text_column]).alias("words"))
     small = probes.count() <= BROADCAST_SEEDS
     first = F.col("position") - F.col("item_position")
-    hits = seeds(texts, "doc_id").join(F.broadcast(probes) if small else probes, "seed")
+    hits = seeds(texts, masks, "doc_id").join(F.broadcast(probes) if small else probes, "seed")
     hits = hits.select(
         "doc_id",
         "item_id",
