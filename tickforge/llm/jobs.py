@@ -106,10 +106,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 def page_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """``(id, language, probability, accepted)`` of web pages."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
+    opening = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*", 0)
     rows = pages.select(
         F.col("page_id").alias("id"),
         F.col("html").alias("text"),
-        F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
+        F.regexp_extract(opening, r"""(?i)\blang\s*=\s*["']?([a-z-]+)""", 1).alias("declared"),
         F.substring_index(host, ".", -1).alias("suffix"),
         host.alias("host"),
     )

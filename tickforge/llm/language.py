@@ -20,16 +20,40 @@ from pyspark.sql import functions as F
 
 from tickforge.llm.components import cut_lineage
 
-TAGS = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;")
+#: Where markup begins, and what ends each kind of it.
+OPENING = re.compile(r"(?i)<(?:!--|(?:script|style)\b)?")
+CLOSING = {
+    "<!--": re.compile("-->"),
+    "<script": re.compile(r"(?i)</script\s*>"),
+    "<style": re.compile(r"(?i)</style\s*>"),
+    "<": re.compile(">"),
+}
+ENTITY = re.compile(r"&[#\w]+;")
 #: Counters of the model; triples share them by a hash.
 BUCKETS = 1 << 18
+#: Most hosts whose share of all rows is too large for one task.
+LARGE_HOSTS = 256
 #: Character triples of a text that count as independent evidence.
 INDEPENDENT = 40.0
 
 
 def visible_text(html: str) -> str:
-    """The text between a page's tags."""
-    return TAGS.sub(" ", html)
+    """The text between a page's tags, read once from tag to tag.
+
+    A comment, script or style without an end is a tag like any other, and a
+    ``<`` that no ``>`` follows is text.
+    """
+    pieces, start, at, unclosed = [], 0, 0, set()
+    while "<" not in unclosed and (opening := OPENING.search(html, at)):
+        at = opening.end()
+        for kind in dict.fromkeys((opening[0].lower(), "<")):
+            closing = None if kind in unclosed else CLOSING[kind].search(html, at)
+            if closing:
+                pieces.append(html[start : opening.start()])
+                start = at = closing.end()
+                break
+            unclosed.add(kind)
+    return ENTITY.sub(" ", " ".join([*pieces, html[start:]]))
 
 
 @lru_cache(maxsize=1)
@@ -57,15 +81,18 @@ class Triples(NamedTuple):
     floors: np.ndarray
 
 
-def learn_triples(labelled: DataFrame, most_rows: int = 10_000) -> Triples:
+def learn_triples(labelled: DataFrame, most_rows: int = 10_000, most_languages: int = 128) -> Triples:
     """Triple frequencies for each language of ``(text, language)`` rows.
 
     Fitted on about ``most_rows`` distinct texts of each language, chosen by a
-    hash, or on all if it has fewer.  Rows without a language are left out.
+    hash, or on all if it has fewer.  Rows without a language are left out.  The
+    model knows the ``most_languages`` with the most texts; texts in others are
+    in an unknown language.
     """
     rows = labelled.toDF("text", "language").where("text IS NOT NULL AND trim(language) <> ''")
     rows = rows.select("text", F.lower("language").alias("language"), F.xxhash64("text").alias("draw"))
     sizes = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "language").limit(most_languages)
     drawn = F.pmod("draw", F.lit(1 << 30)) * F.col("texts") < F.lit(most_rows << 30)
     chosen = rows.join(F.broadcast(sizes), "language").where(drawn).select("text", "language")
 
@@ -174,8 +201,12 @@ def identify_languages(
         return F.zip_with("counts", above, lambda n, p: (n + weight * p) / (F.col("held") + weight))
 
     suffixes = tally("suffix").select("suffix", smoothed(overall).alias("by_suffix"))
-    hosts = tally("suffix", "host").join(suffixes, "suffix").select("suffix", "host", smoothed(F.col("by_suffix")).alias("prior"))
-    joined = seen.join(hosts, ["suffix", "host"], "left").withColumn("prior", F.coalesce("prior", overall))
+    hosts = tally("suffix", "host").join(suffixes, "suffix").select("suffix", "host", "held", smoothed(F.col("by_suffix")).alias("prior"))
+    # Rows of large hosts stay where they are; there are at most LARGE_HOSTS such hosts.
+    hosts = cut_lineage(hosts)
+    large = F.broadcast(hosts.where(F.col("held") > held / LARGE_HOSTS).select("suffix", "host", "prior"))
+    others = seen.join(large, ["suffix", "host"], "left_anti").join(hosts.drop("held"), ["suffix", "host"], "left")
+    joined = others.unionByName(seen.join(large, ["suffix", "host"])).withColumn("prior", F.coalesce("prior", overall))
     logs = F.zip_with("evidence", "prior", lambda e, p: e + F.log(p))
     best = joined.select("id", "fits", logs.alias("logs")).withColumn("best", F.array_max("logs"))
     sums = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
