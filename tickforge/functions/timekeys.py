@@ -47,3 +47,11 @@ def packed_key(high: Column, low: Column) -> Column:
 def time_id_key(ts: Column, ident: Column) -> Column:
     """Packed order key of (timestamp, id)."""
     return packed_key(micros(ts), ident)
+
+
+def window_start_us(us: Column, length_us: int) -> Column:
+    """Start of the epoch-aligned window that holds a time, in whole microseconds.
+
+    Dividing would round times far in the future into the next window.
+    """
+    return us - F.pmod(us, F.lit(length_us).cast("bigint"))

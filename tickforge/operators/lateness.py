@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.config import ALLOWED_LATENESS_SECONDS, WATERMARK_DELAY_SECONDS, shared_dir
-from tickforge.functions.timekeys import micros, packed_key
+from tickforge.functions.timekeys import micros, packed_key, window_start_us
 
 _US = 1_000_000
 #: Most windows that are sent to every task; more are joined by a shuffle.
@@ -60,7 +60,7 @@ def key_ident(key: Column) -> Column:
 
 def arrival_buckets(events: DataFrame, grid_us: int) -> DataFrame:
     """Earliest arrival key per ``grid_us`` bucket of event time: ``(_k, _first)``."""
-    return events.groupBy((F.floor(F.col("_ev") / F.lit(grid_us)) * F.lit(grid_us)).alias("_k")).agg(
+    return events.groupBy(window_start_us(F.col("_ev"), grid_us).alias("_k")).agg(
         F.min("_a").alias("_first")
     )
 
@@ -115,12 +115,12 @@ def label_lateness(
     grid = math.gcd(w_us, math.gcd(delay_us, drop_us))
     ev = micros(F.col("event_time"))
     base = ticks.withColumn("_a", arrival).withColumn("_ev", ev)
-    base = base.withColumn("_E", F.floor(F.col("_ev") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us))
+    base = base.withColumn("_E", window_start_us(F.col("_ev"), w_us) + F.lit(w_us))
     # Window ends come from the small bucket table: the grid divides the
     # window length, so a bucket lies inside exactly one window.
     shared_dir(ticks.sparkSession)
     buckets = arrival_buckets(base.select("_ev", "_a"), grid).checkpoint()
-    ends = buckets.select((F.floor(F.col("_k") / F.lit(w_us)) * F.lit(w_us) + F.lit(w_us)).alias("_E")).distinct()
+    ends = buckets.select((window_start_us(F.col("_k"), w_us) + F.lit(w_us)).alias("_E")).distinct()
     thresholds = ends.select((F.col("_E") + F.lit(delay_us)).alias("_t")).unionByName(
         ends.select((F.col("_E") + F.lit(drop_us)).alias("_t"))
     )

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.config import ANOMALY_DATACENTER, ANOMALY_MACHINE, ID_SEQUENCE_BITS
@@ -83,6 +83,7 @@ def guarded_merge(
     firings: DataFrame,
     order: Sequence[Column],
     created_at: Column | None = None,
+    few: bool = False,
 ) -> DataFrame:
     """Stored candles after applying ``firings`` in ``order`` per key.
 
@@ -90,20 +91,32 @@ def guarded_merge(
     segmented scan gives its position, the key's initial last ID and the
     last non-NULL last ID before it; the result is then one aggregation per
     key with map-side partial aggregation.  No step holds a whole key in
-    one task.
+    one task.  ``few`` says that the firings of a key are few, as those of one
+    micro-batch are, and a window over each key will do.
     """
     now = created_at if created_at is not None else F.current_timestamp()
     cand = _candidates(stored, firings, order)
-    scanned = segmented_scan(
-        cand,
-        KEY,
-        _sequence(len(order)),
-        {
-            "_rn": ("count", None, True),
-            "_init_last": ("first", "last_message_id", True),
-            "_prev_last": ("last", "last_message_id", False),
-        },
-    )
+    if few:
+        so_far = Window.partitionBy(*KEY).orderBy(*_sequence(len(order)))
+        scanned = cand.select(
+            "*",
+            F.row_number().over(so_far).alias("_rn"),
+            F.first("last_message_id").over(so_far).alias("_init_last"),
+            F.last("last_message_id", ignorenulls=True)
+            .over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_prev_last"),
+        )
+    else:
+        scanned = segmented_scan(
+            cand,
+            KEY,
+            _sequence(len(order)),
+            {
+                "_rn": ("count", None, True),
+                "_init_last": ("first", "last_message_id", True),
+                "_prev_last": ("last", "last_message_id", False),
+            },
+        )
     kept = (
         (F.col("_rn") > 1)
         & F.col("_init_last").isNotNull()
@@ -237,8 +250,8 @@ def firing_anomalies(firings: DataFrame) -> DataFrame:
     return firings.withColumn("_pct", pct).filter(is_anomaly(F.col("_pct")) & (F.col("open") != 0))
 
 
-def anomaly_rows(qualifying: DataFrame) -> DataFrame:
-    """Anomaly-table rows for qualifying firings that already carry ``id``."""
+def anomaly_rows(qualifying: DataFrame, *kept: str) -> DataFrame:
+    """Anomaly-table rows, and the columns ``kept``, for qualifying firings that already carry ``id``."""
     return qualifying.select(
         "id",
         "symbol",
@@ -247,6 +260,7 @@ def anomaly_rows(qualifying: DataFrame) -> DataFrame:
         storage_price(F.col("open")).alias("open"),
         storage_price(F.col("close")).alias("close"),
         "detected_at",
+        *kept,
     )
 
 

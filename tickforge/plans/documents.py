@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.config import EMBEDDING_DIM, new_run_dir, shared_dir
-from tickforge.operators.chunks import append_vectors, duplicate_chunks, sentence_chunks as split_chunks
+from tickforge.operators.chunks import append_vectors, duplicate_chunks, sentence_chunks as split_chunks, valid_embedding
 from tickforge.operators.embed import HashingEncoder, embedding_column
 from tickforge.sources.documents import decoded_documents, latest_versions, store_files, current_objects
+from tickforge.sources.snapshots import SnapshotStore, read_appended
 from tickforge.sources.tables import CHUNK_VECTOR_SCHEMA, read_if_present, read_table
 
 
@@ -116,6 +117,50 @@ def document_index_job(
     return before.unionByName(added)
 
 
+def _synced_vectors(base: DataFrame, store: SnapshotStore) -> DataFrame:
+    """The vector table after all syncs: rows of each run, without those that later runs removed."""
+    rows = base.withColumn("_run", F.lit(-1).cast("bigint")).unionByName(
+        read_appended(store, "added", f"{CHUNK_VECTOR_SCHEMA}, batch_id BIGINT").withColumnRenamed("batch_id", "_run")
+    )
+    removed = read_appended(store, "removed", "id BIGINT, batch_id BIGINT")
+    gone = (rows["id"] == removed["id"]) & (removed["batch_id"] > rows["_run"])
+    return rows.join(removed, gone, "left_anti").drop("_run")
+
+
+def index_sync(
+    spark: SparkSession, root: str, table: str | None = None, encoder_factory=HashingEncoder
+) -> DataFrame:
+    """Bring the vector table in step with the current documents; return it whole.
+
+    Sentences without a usable row are encoded and added, rows whose sentence
+    is gone or that repeat another are removed, and all others stay as they
+    are, as do rows without a document.  Each run commits what it added and
+    removed to the folder ``table`` (a new one unless given), so the next run
+    starts from there; the input table is never rewritten.  Undecodable
+    documents and wrong-sized embeddings are kept beside them.
+    """
+    shared_dir(spark)
+    store = SnapshotStore(spark, table or new_run_dir(spark, "index_sync"))
+    base = read_table(spark, root, "chunk_vectors")
+    rows = _synced_vectors(base, store)
+    docs, undecodable = decoded_documents(read_table(spark, root, "doc_objects"))
+    wanted = split_chunks(docs, ["doc_key"]).checkpoint()
+
+    # Embeddings are checked where they are read and stay there.
+    place = ["doc_key", "chunk_pos"]
+    held = rows.where("doc_key IS NOT NULL").select("id", *place, "content", valid_embedding(F.col("embedding")).alias("usable"))
+    held = held.checkpoint()
+    kept = held.where("usable").join(wanted, [*place, "content"], "left_semi").groupBy(*place).agg(F.min("id").alias("id")).checkpoint()
+    missing = wanted.join(kept, place, "left_anti")
+    added, rejected = append_vectors(rows, embed_chunks(missing, encoder_factory), EMBEDDING_DIM)
+    last = store.last_batch()
+    run = 0 if last is None else last + 1
+    changes = {"added": added, "removed": held.select("id").join(kept, "id", "left_anti")}
+    tagged = {name: df.withColumn("batch_id", F.lit(run).cast("bigint")) for name, df in changes.items()}
+    store.commit(run, {**tagged, "rejected": rejected, "undecodable": undecodable}, checked=True)
+    return _synced_vectors(base, store)
+
+
 def chunk_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Chunks that re-ingestion stored more than once."""
     return duplicate_chunks(read_table(spark, root, "chunk_vectors"))

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.config import new_run_dir, use_utc
+from tickforge.config import new_run_dir, shared_dir, use_utc
 from tickforge.functions.timekeys import micros
 from tickforge.operators.merge import (
     absent_rows,
@@ -25,27 +25,37 @@ from tickforge.operators.merge import (
     time_ordered_ids,
 )
 from tickforge.plans.market import ohlc_minute
+from tickforge.sources.daily import DAYS_SCHEMA, DailyTable
 from tickforge.sources.snapshots import SnapshotStore
 from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, read_if_present, read_table
 
 
 def update_candles(
-    spark: SparkSession, root: str, table: str | None, merge: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    root: str,
+    table: str | None,
+    changes: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Put ``merge(candles)`` in place of the stored candles; return them.
+    """Put ``merge(candles, changes)`` in place of the stored candles; return them.
 
     The table lives in the folder ``table``, a new one unless given, and
-    starts as the candles of ``root``.  Each call commits a new version, and
-    readers of the folder see the newest one whole.
+    starts as the candles of ``root``.  Each call commits a new version that
+    rewrites the days with changes only, and readers of the folder see the
+    newest one whole.
     """
-    store = SnapshotStore(spark, table or new_run_dir(spark, "candles"))
+    folder = table or new_run_dir(spark, "candles")
+    store = SnapshotStore(spark, folder)
+    candles = DailyTable(spark, posixpath.join(folder, "days"), CANDLE_TABLE_SCHEMA)
     last = store.last_batch()
     if last is None:
-        stored = read_table(spark, root, "ohlc_results")
+        days = candles.merge({}, "first", read_table(spark, root, "ohlc_results"), lambda _, stored: stored)
     else:
-        stored = store.read("ohlc_results", CANDLE_TABLE_SCHEMA)
-    store.commit(0 if last is None else last + 1, {"ohlc_results": merge(stored)}, checked=True)
-    return store.read("ohlc_results", CANDLE_TABLE_SCHEMA)
+        days = candles.days(store.read("ohlc_days", DAYS_SCHEMA))
+    version = 0 if last is None else last + 1
+    days = candles.merge(days, f"v{version}", changes, merge)
+    store.commit(version, {"ohlc_days": candles.listed(days)}, checked=True)
+    return candles.read(days)
 
 
 def firing_order() -> list:
@@ -56,20 +66,22 @@ def upsert_guarded(spark: SparkSession, root: str, table: str | None = None) ->
     """Stored candles after the guarded upsert of every candle firing."""
     use_utc(spark)
     firings = read_table(spark, root, "candle_firings")
-    return update_candles(spark, root, table, lambda stored: guarded_merge(stored, firings, firing_order()))
+    return update_candles(spark, root, table, firings, lambda stored, new: guarded_merge(stored, new, firing_order()))
 
 
 def upsert_replace(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Stored candles keeping, per key, the version that saw most ticks."""
     use_utc(spark)
     firings = read_table(spark, root, "candle_firings")
-    return update_candles(spark, root, table, lambda stored: replace_merge(stored, firings, firing_order()))
+    return update_candles(spark, root, table, firings, lambda stored, new: replace_merge(stored, new, firing_order()))
 
 
 def candle_backfill_batch(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Backfill one-minute candles from every tick into the stored candles."""
-    candles = ohlc_minute(spark, root)
-    return update_candles(spark, root, table, lambda stored: guarded_merge(stored, candles, [F.lit(0)]))
+    shared_dir(spark)
+    # Read twice by the merge, decoded once.
+    candles = ohlc_minute(spark, root).checkpoint()
+    return update_candles(spark, root, table, candles, lambda stored, new: guarded_merge(stored, new, [F.lit(0)], few=True))
 
 
 def new_firing_anomalies(firings: DataFrame) -> DataFrame:

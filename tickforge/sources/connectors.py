@@ -39,17 +39,19 @@ def read_tick_topic(spark: SparkSession, servers: str, topic: str, starting: str
     )
 
 
+def in_key_order(envelopes: DataFrame) -> DataFrame:
+    """Envelopes with each key in one partition, sorted by ``seq``."""
+    return envelopes.repartition("key").sortWithinPartitions("key", "seq")
+
+
 def publish_topic(envelopes: DataFrame, servers: str, topic: str) -> None:
     """Publish keyed envelopes to a topic, one key's records in ``seq`` order.
 
-    Records are range-partitioned on (key, seq) and sorted, and the producer
-    is idempotent with ``acks=all`` and retries, so a key's records arrive in
-    order and once.
+    One task sends all records of a key, and the producer is idempotent with
+    ``acks=all`` and retries, so they arrive in order and once.
     """
-    n = envelopes.sparkSession.sparkContext.defaultParallelism
     (
-        envelopes.repartitionByRange(n, "key", "seq")
-        .sortWithinPartitions("key", "seq")
+        in_key_order(envelopes)
         .select("key", "value")
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)

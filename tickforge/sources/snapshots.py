@@ -11,6 +11,7 @@ crash are simply rewritten by the replay.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,13 @@ class SnapshotStore:
         if not checked and self.is_committed(batch_id):
             return False
         version = self.version_path(batch_id)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(posixpath.join(version, name))
+
+        def write(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(posixpath.join(version, name))
+
+        # Small tables leave most of the cluster idle, so they are written side by side.
+        with ThreadPoolExecutor(len(tables)) as writers:
+            list(writers.map(write, tables))
         marker = self.spark.createDataFrame([(batch_id, version)], "batch_id BIGINT, version STRING")
         marker.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
             self.log_path

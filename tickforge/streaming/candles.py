@@ -16,15 +16,16 @@ source with a declared schema and processes each micro-batch in
 4. keep, per open window, only a constant-size partial candle (first and
    last order key with price and ID, high, low, count, firing count) and
    finalise windows the watermark has passed by delay plus lateness;
-5. write the batch's ticks, rejects, firings, final candles, new anomalies
-   and the new state as one atomic commit keyed by the batch ID, so a batch
-   replayed after a restart is skipped and readers never see candles
-   without their anomalies.
-
-The stored candle table is the guarded upsert of every committed firing
-into the base table, and the anomaly table is the base plus every
-committed anomaly (``candle_table`` and ``anomaly_table``).  ``flush``
-ends the input: windows never fired fire once and every window closes.
+5. upsert the firings into the stored candle table, of which only the days
+   they touch are rewritten;
+6. write the batch's ticks, rejects, firings, final candles, new anomalies,
+   alert lines, the list of the candle table's files and the new state as one
+   atomic commit keyed by the batch ID, so a batch replayed after a restart
+   is skipped and readers never see candles without their anomalies;
+7. print the alert lines of the log that were not printed yet.
+
+The anomaly table is the base plus every committed anomaly.  ``flush`` ends
+the input: windows never fired fire once and every window closes.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickforge.config import (
     ID_SEQUENCE_BITS,
@@ -41,16 +43,17 @@ from tickforge.config import (
     ANOMALY_DATACENTER,
     ANOMALY_MACHINE,
     WATERMARK_DELAY_SECONDS,
+    shared_dir,
 )
-from tickforge.functions.formatting import storage_pct, storage_price
 from tickforge.functions.ids import SEQUENCE_PER_MS, id_datacenter, id_machine, id_sequence, id_timestamp_ms, pack_id
-from tickforge.functions.timekeys import micros
+from tickforge.functions.timekeys import micros, window_start_us
 from tickforge.operators import candles as C
 from tickforge.operators.firings import candle_of, merge_partials, partial_aggregates
 from tickforge.operators.lateness import DROPPED, LATE, ON_TIME, arrival_key, first_arrivals, key_ident
-from tickforge.operators.merge import guarded_merge
+from tickforge.operators.merge import anomaly_rows, firing_anomalies, guarded_merge
+from tickforge.sources.daily import DAYS_SCHEMA, DailyTable
 from tickforge.sources.snapshots import SnapshotStore, read_appended
-from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, RAW_TICK_SCHEMA
+from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, RAW_TICK_SCHEMA, read_if_present
 from tickforge.sources.ticks import TICK_COLUMNS, parse_tick_records
 
 _US = 1_000_000
@@ -77,6 +80,7 @@ FINAL_SCHEMA = (
     "symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, open DOUBLE, high DOUBLE, low DOUBLE, "
     "close DOUBLE, event_count BIGINT, first_message_id BIGINT, last_message_id BIGINT, batch_id BIGINT"
 )
+ALERT_SCHEMA = "line_no BIGINT, symbol STRING, window_start TIMESTAMP, firing_no INT, alert STRING, batch_id BIGINT"
 NEW_ANOMALY_SCHEMA = ANOMALY_TABLE_SCHEMA + ", firing_no INT, batch_id BIGINT"
 
 
@@ -102,6 +106,8 @@ class CandleStream:
         self.job_dir = job_dir
         self.store = SnapshotStore(spark, posixpath.join(job_dir, "tables"))
         self.checkpoint = posixpath.join(job_dir, "checkpoint")
+        self.candles = DailyTable(spark, posixpath.join(job_dir, "candles"), CANDLE_TABLE_SCHEMA)
+        self.printed = posixpath.join(job_dir, "printed")
         self.base_candles = base_candles if base_candles is not None else _empty(spark, CANDLE_TABLE_SCHEMA)
         self.base_anomalies = base_anomalies if base_anomalies is not None else _empty(spark, ANOMALY_TABLE_SCHEMA)
         self.w_us = window_seconds * _US
@@ -112,22 +118,36 @@ class CandleStream:
 
     # ---------------------------------------------------------------- running
 
-    def run(self, source_dir: str, files_per_batch: int | None = 1) -> None:
-        """Process every file now in ``source_dir`` and stop.
+    def start(self, source: str | DataFrame, files_per_batch: int | None = 1, every: str | None = "60 seconds") -> StreamingQuery:
+        """Start processing ``source`` in the background.
 
-        Progress is checkpointed; a later ``run`` on the same job resumes
-        with files added since.
+        ``source`` is a folder of raw tick files, read from its earliest, or
+        a stream with the same columns, such as ``read_tick_topic``.  The job
+        takes new input and writes a checkpoint every so often until it is
+        stopped, also while nothing arrives; with ``every`` None it ends when
+        all input is processed.  Starting again on the same job resumes.
         """
-        reader = self.spark.readStream.schema(RAW_TICK_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        query = (
-            reader.parquet(source_dir)
-            .writeStream.foreachBatch(lambda df, batch_id: self.process(df, 2 * batch_id))
+        if isinstance(source, str):
+            reader = self.spark.readStream.schema(RAW_TICK_SCHEMA)
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            source = reader.parquet(source)
+        self._print_pending()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            source.writeStream.foreachBatch(lambda df, batch_id: self.process(df, 2 * batch_id))
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
+
+    def run(self, source: str | DataFrame, files_per_batch: int | None = 1) -> None:
+        """Process all input now in ``source`` and stop.
+
+        Progress is checkpointed; a later ``run`` on the same job resumes
+        with input added since.
+        """
+        query = self.start(source, files_per_batch, every=None)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
@@ -163,55 +183,87 @@ class CandleStream:
         slot = id_timestamp_ms(F.col("id")) * F.lit(SEQUENCE_PER_MS) + id_sequence(F.col("id"))
         return mine.agg(F.max(slot).alias("s")).first()["s"]
 
-    def _anomalies(self, batch_firings: DataFrame, last_slot):
-        """New anomaly rows for a batch's qualifying firings, with IDs.
+    def _anomalies(self, batch_firings: DataFrame, last_slot) -> tuple[DataFrame, DataFrame, int | None]:
+        """Anomaly rows with IDs, alert lines and the last ID slot used, for a batch's qualifying firings.
 
-        Returns (qualifying, with_ids, anomaly rows, last slot used).
+        Both are numbered in the order raised: by the arrival ``_at`` that
+        caused a firing, the end of input last.
         """
-        pct = C.change_pct(F.col("open"), F.col("close"))
-        qualifying = batch_firings.withColumn("_pct", pct).filter(
-            C.is_anomaly(F.col("_pct")) & (F.col("open") != 0)
-        ).withColumn("detected_at", F.current_timestamp()).persist()
+        printed = read_appended(self.store, "alerts", ALERT_SCHEMA).agg(F.max("line_no")).first()[0] or 0
+        # The numbering window covers one micro-batch's anomalies only.
+        raised = Window.orderBy(F.col("_at").asc_nulls_last(), "window_start", "symbol", "firing_no")
+        numbered = firing_anomalies(batch_firings).select(
+            "*", F.row_number().over(raised).alias("_line"), F.current_timestamp().alias("detected_at")
+        )
         # Every anomaly of a batch shares the batch's detection millisecond,
-        # so slots are consecutive from max(ms * 4096, last slot + 1); the
-        # numbering window covers one micro-batch's anomalies only.
+        # so slots are consecutive from max(ms * 4096, last slot + 1).
         ms = F.floor(micros(F.col("detected_at")) / F.lit(1000)).cast("bigint")
         first_slot = ms * F.lit(SEQUENCE_PER_MS)
         if last_slot is not None:
             first_slot = F.greatest(first_slot, F.lit(last_slot + 1).cast("bigint"))
-        in_batch = Window.orderBy("window_start", "symbol", "firing_no")
-        with_ids = qualifying.withColumn("_slot", first_slot + F.row_number().over(in_batch) - 1)
+        numbered = self._settled(numbered.withColumn("_slot", first_slot + F.col("_line") - 1))
         id_ms = F.shiftright("_slot", ID_SEQUENCE_BITS)
-        with_ids = with_ids.withColumn("id_ms", id_ms).withColumn(
-            "id",
-            pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))),
-        ).persist()
-        new_anomalies = with_ids.select(
-            "id",
+        sequence = F.pmod(F.col("_slot"), F.lit(SEQUENCE_PER_MS))
+        with_ids = numbered.withColumn(
+            "id", pack_id(id_ms, F.lit(ANOMALY_DATACENTER), F.lit(ANOMALY_MACHINE), sequence)
+        ).withColumn("detected_at", F.timestamp_millis(id_ms))
+        lines = numbered.select(
+            (F.col("_line") + F.lit(printed)).cast("bigint").alias("line_no"),
             "symbol",
             "window_start",
-            storage_pct(F.col("_pct")).alias("price_change_pct"),
-            storage_price(F.col("open")).alias("open"),
-            storage_price(F.col("close")).alias("close"),
-            F.timestamp_millis(F.col("id_ms")).alias("detected_at"),
             "firing_no",
+            C.alert_text(F.col("symbol"), F.col("_pct")).alias("alert"),
         )
-        slot_now = with_ids.agg(F.max("_slot").alias("s")).first()["s"]
+        slot_now = numbered.agg(F.max("_slot").alias("s")).first()["s"]
         slot_new = max([x for x in (last_slot, slot_now) if x is not None], default=None)
-        return qualifying, with_ids, new_anomalies, slot_new
+        return anomaly_rows(with_ids, "firing_no"), lines, slot_new
+
+    def _settled(self, df: DataFrame) -> DataFrame:
+        """``df`` computed now; what follows starts from a short plan."""
+        shared_dir(self.spark)
+        return df.checkpoint()
+
+    def _upserted(self, batch_id: int, firings: DataFrame) -> DataFrame:
+        """The candle table's files after the guarded upsert of a batch's firings."""
+        days = self.candles.days(self.store.read("ohlc_days", DAYS_SCHEMA))
+        if not days:
+            days = self.candles.merge({}, "first", self.base_candles, lambda _, stored: stored)
+
+        def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return guarded_merge(stored, new, [F.col("firing_no")], few=True)
+
+        return self.candles.listed(self.candles.merge(days, f"b{batch_id}", firings, upsert))
+
+    def _print_pending(self) -> None:
+        """Print the log's lines that no earlier call has printed, in their order.
+
+        The log is exact.  If the job stops between printing and noting it,
+        the lines of that one batch are printed again; none is left out.
+        """
+        if not self.print_alerts:
+            return
+        done = read_if_present(self.spark, self.printed, "line_no BIGINT").agg(F.max("line_no")).first()[0] or 0
+        pending = read_appended(self.store, "alerts", ALERT_SCHEMA).where(F.col("line_no") > done).orderBy("line_no")
+        last = done
+        for row in pending.select("line_no", "alert").toLocalIterator():
+            print(row["alert"])
+            last = row["line_no"]
+        if last > done:
+            self.spark.createDataFrame([(last,)], "line_no BIGINT").coalesce(1).write.mode("append").parquet(self.printed)
 
     def _flush(self, batch_id: int, windows: DataFrame, m_prev, last_slot) -> None:
         """End of input: windows never fired fire once; every window closes."""
         spark = self.spark
         never = windows.filter(~F.col("s_fired") & (F.col("s_n") > 0))
-        batch_firings = never.select(
+        batch_firings = self._settled(never.select(
             *KEY,
             *candle_of("s"),
             F.lit(None).cast("bigint").alias("trigger_arrival_id"),
             (F.col("s_nfire") + F.lit(1)).cast("int").alias("firing_no"),
-        ).persist()
+            F.lit(None).cast("decimal(38,0)").alias("_at"),
+        ))
         finals = windows.filter(F.col("s_n") > 0).select(*KEY, *candle_of("s"))
-        qualifying, with_ids, new_anomalies, slot_new = self._anomalies(batch_firings, last_slot)
+        new_anomalies, alerts, slot_new = self._anomalies(batch_firings, last_slot)
         end = windows.agg(F.max("_E").alias("e")).first()["e"]
         reached = max([x for x in (m_prev, end + self.close_us if end is not None else None) if x is not None], default=None)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -220,7 +272,9 @@ class CandleStream:
             {
                 "ticks": _empty(spark, TICK_SCHEMA),
                 "rejects": _empty(spark, REJECT_SCHEMA),
-                "firings": batch_firings.select("*", tag),
+                "firings": batch_firings.drop("_at").select("*", tag),
+                "alerts": alerts.select("*", tag),
+                "ohlc_days": self._upserted(batch_id, batch_firings),
                 "final": finals.select("*", tag),
                 "anomalies": new_anomalies.select("*", tag),
                 "windows": _empty(spark, WINDOW_STATE_SCHEMA),
@@ -228,10 +282,7 @@ class CandleStream:
             },
             checked=True,
         )
-        if self.print_alerts:
-            C.print_lines(alert_rows(batch_firings), "alert")
-        for df in (batch_firings, qualifying, with_ids):
-            df.unpersist()
+        self._print_pending()
 
     def process(self, raw: DataFrame, batch_id: int, end_of_input: bool = False) -> None:
         if self.store.is_committed(batch_id):
@@ -253,7 +304,7 @@ class CandleStream:
         t = (
             ticks.withColumn("_a", arrival_key(F.col("record_ts"), F.col("arrival_id")))
             .withColumn("_ev", micros(F.col("event_time")))
-            .withColumn("_E", F.floor(F.col("_ev") / w) * w + w)
+            .withColumn("_E", window_start_us(F.col("_ev"), self.w_us) + w)
             .withColumn("window_start", F.timestamp_micros(F.col("_E") - w))
             .withColumn("window_end", F.timestamp_micros(F.col("_E")))
         )
@@ -261,7 +312,7 @@ class CandleStream:
         thresholds = ends.select((F.col("_E") + fire_us).alias("_t")).unionByName(
             ends.select((F.col("_E") + close_us).alias("_t"))
         )
-        reach = first_arrivals(t.select("_ev", "_a"), thresholds, self.grid).persist()
+        reach = self._settled(first_arrivals(t.select("_ev", "_a"), thresholds, self.grid))
         fire = reach.select((F.col("_t") - fire_us).alias("_E"), F.col("_first").alias("_fire_first"))
         close = reach.select((F.col("_t") - close_us).alias("_E"), F.col("_first").alias("_close_first"))
 
@@ -285,7 +336,7 @@ class CandleStream:
             .withColumn("s_fired", F.coalesce(F.col("s_fired"), F.lit(False)))
             .withColumn("s_nfire", F.coalesce(F.col("s_nfire"), F.lit(0)))
         )
-        wins = wins.select("*", *merge_partials("s", "b", "sb")).persist()
+        wins = self._settled(wins.select("*", *merge_partials("s", "b", "sb")))
 
         # First firings: the watermark passes E + delay during this batch.
         first_now = (
@@ -311,9 +362,8 @@ class CandleStream:
         batch_firings = firsts.unionByName(lates)
         # Numbering spans one micro-batch's firings of a window only.
         order = Window.partitionBy(*KEY).orderBy(F.col("_at").asc_nulls_last())
-        batch_firings = batch_firings.withColumn(
-            "firing_no", (F.col("s_nfire") + F.row_number().over(order)).cast("int")
-        ).drop("_at", "s_nfire").persist()
+        numbered = (F.col("s_nfire") + F.row_number().over(order)).cast("int").alias("firing_no")
+        batch_firings = self._settled(batch_firings.select("*", numbered).drop("s_nfire"))
 
         # New state: merge everything kept; close windows past delay + lateness.
         m_new = max([x for x in (m_prev, m_batch) if x is not None], default=None)
@@ -336,7 +386,7 @@ class CandleStream:
             "s_fired", "s_nfire",
         )
 
-        qualifying, with_ids, new_anomalies, slot_new = self._anomalies(batch_firings, last_slot)
+        new_anomalies, alerts, slot_new = self._anomalies(batch_firings, last_slot)
         progress = spark.createDataFrame([(m_new, slot_new)], PROGRESS_SCHEMA)
 
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -345,7 +395,9 @@ class CandleStream:
             {
                 "ticks": ticks.select("*", tag),
                 "rejects": rejects.select("*", tag),
-                "firings": batch_firings.select("*", tag),
+                "firings": batch_firings.drop("_at").select("*", tag),
+                "alerts": alerts.select("*", tag),
+                "ohlc_days": self._upserted(batch_id, batch_firings),
                 "final": finals.select("*", tag),
                 "anomalies": new_anomalies.select("*", tag),
                 "windows": still_open,
@@ -353,9 +405,8 @@ class CandleStream:
             },
             checked=True,
         )
-        if self.print_alerts:
-            C.print_lines(alert_rows(batch_firings), "alert")
-        for df in (parsed, reach, labelled, wins, batch_firings, with_ids, merged, qualifying):
+        self._print_pending()
+        for df in (parsed, labelled, merged):
             df.unpersist()
 
     # --------------------------------------------------------------- results
@@ -375,10 +426,15 @@ class CandleStream:
     def new_anomalies(self) -> DataFrame:
         return read_appended(self.store, "anomalies", NEW_ANOMALY_SCHEMA)
 
+    def alert_log(self) -> DataFrame:
+        """Every alert line in the order raised, with the batch that raised it."""
+        log = read_appended(self.store, "alerts", ALERT_SCHEMA)
+        return log.select("line_no", "batch_id", "symbol", "window_start", "firing_no", "alert")
+
     def candle_table(self) -> DataFrame:
-        """Base candles after the guarded upsert of every committed firing."""
-        firings = read_appended(self.store, "firings", FIRING_SCHEMA)
-        return guarded_merge(self.base_candles, firings, [F.col("batch_id"), F.col("firing_no")])
+        """The stored candles as of the last committed batch."""
+        days = self.candles.days(self.store.read("ohlc_days", DAYS_SCHEMA))
+        return self.candles.read(days) if days else self.base_candles
 
     def anomaly_table(self) -> DataFrame:
         """Base anomalies plus every committed new anomaly."""
@@ -386,8 +442,8 @@ class CandleStream:
         return self.base_anomalies.unionByName(new)
 
 
-def alert_rows(firings: DataFrame) -> DataFrame:
-    """One alert per firing that moved 2% or more."""
+def alert_rows(firings: DataFrame, *kept: str) -> DataFrame:
+    """One alert per firing that moved 2% or more, with the columns ``kept``."""
     pct = C.change_pct(F.col("open"), F.col("close"))
     return (
         firings.withColumn("price_change_pct", pct)
@@ -400,5 +456,6 @@ def alert_rows(firings: DataFrame) -> DataFrame:
             "open",
             "close",
             C.alert_text(F.col("symbol"), F.col("price_change_pct")).alias("alert"),
+            *kept,
         )
     )
