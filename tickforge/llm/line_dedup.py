@@ -166,13 +166,18 @@ def _substrings(line: Column, edits: int) -> list[Column]:
     return own + others
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line holds white space only, such as the end of a CR LF line."""
+    return ~line.rlike(r"(?U)\S")
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``(doc_id, line_no, line)`` of every line that is not blank."""
     lines = F.split(F.coalesce(docs[text_column].cast("string"), F.lit("")), "\n")
     found = docs.where(docs[id_column].isNotNull()).select(
         docs[id_column].cast("bigint").alias("doc_id"), F.posexplode(lines).alias("line_no", "line")
     )
-    return found.where(F.trim("line") != "")
+    return found.where(~is_blank(F.col("line")))
 
 
 def _small_side(numbers: DataFrame) -> DataFrame:
@@ -250,6 +255,6 @@ def without_repeats(docs: DataFrame, kept: DataFrame, id_column: str = "doc_id",
     listed = kept.select(F.col("doc_id").alias("__id"), F.col("kept").alias("__kept"))
     joined = docs.join(listed, docs[id_column] == F.col("__id"), "left")
     lines = F.split(docs[text_column].cast("string"), "\n")
-    stays = F.filter(lines, lambda line, i: (F.trim(line) == "") | F.coalesce(F.array_contains("__kept", i), F.lit(False)))
+    stays = F.filter(lines, lambda line, i: is_blank(line) | F.coalesce(F.array_contains("__kept", i), F.lit(False)))
     text = F.when(docs[id_column].isNull(), docs[text_column]).otherwise(F.array_join(stays, "\n"))
     return joined.select(*(text.alias(c) if c == text_column else docs[c] for c in docs.columns))

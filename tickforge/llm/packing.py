@@ -61,7 +61,8 @@ class WordIds(dict):
                 self[word] = data = self[lower]
                 return data
             ids = [t.id for t in self.merges.tokenize(word.translate(self.letters))]
-        elif word[-1:] in (",", ".") and stem.isalpha():
+        elif word[-1:] in (",", ".") and stem.isalpha() and stem[-1] != "İ":
+            # The dot that a small İ carries would join the mark after it.
             self[word] = data = self[stem] + self[word[-1]]
             return data
         else:
