@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.config import use_utc
 from tickforge.operators import candles as C
 from tickforge.operators.firings import firings
 from tickforge.operators.lateness import DROPPED, arrival_key, label_lateness
-from tickforge.plans.market import ticks
+from tickforge.operators.partitions import partition_lag
+from tickforge.plans.market import raw_ticks, ticks
 from tickforge.sources.tables import read_table
-from tickforge.sources.ticks import events_as_ticks
+from tickforge.sources.ticks import events_as_ticks, parse_tick_records
 
 
 def labelled_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -57,6 +59,12 @@ def events_late_tick_audit(spark: SparkSession, root: str) -> DataFrame:
     return labelled.select(F.col("message_id").alias("event_id"), "window_start", "label")
 
 
+def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """How far the stream lags on each source partition, minute by minute."""
+    use_utc(spark)
+    return partition_lag(parse_tick_records(raw_ticks(spark, root)))
+
+
 def candle_firings_of_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every firing of the streaming candle job over the tick feed."""
     return firings(labelled_ticks(spark, root))

@@ -9,23 +9,16 @@ exactly once.
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.sources.snapshots import SnapshotStore, read_appended
-from tickforge.sources.tables import RAW_TICK_SCHEMA
+from tickforge.sources.snapshots import read_appended
 from tickforge.sources.ticks import TICK_COLUMNS, parse_tick_records
 from tickforge.streaming.candles import REJECT_SCHEMA, TICK_SCHEMA
+from tickforge.streaming.jobs import TickJob
 
 
-class TickIngest:
-    def __init__(self, spark: SparkSession, job_dir: str):
-        self.spark = spark
-        self.store = SnapshotStore(spark, posixpath.join(job_dir, "tables"))
-        self.checkpoint = posixpath.join(job_dir, "checkpoint")
-
+class TickIngest(TickJob):
     def process(self, raw: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
@@ -42,21 +35,6 @@ class TickIngest:
         )
         parsed.unpersist()
 
-    def run(self, source_dir: str, files_per_batch: int | None = 1) -> None:
-        reader = self.spark.readStream.schema(RAW_TICK_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        query = (
-            reader.parquet(source_dir)
-            .writeStream.foreachBatch(lambda df, batch_id: self.process(df, batch_id))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-
     def ticks(self) -> DataFrame:
         return read_appended(self.store, "ticks", TICK_SCHEMA).drop("batch_id")
 
