@@ -48,8 +48,6 @@ def test_cosine_worked_case(spark):
 
 
 def test_stored_files_read_back(spark):
-    from pyspark.sql import functions as F
-
     from tickforge.sources.connectors import read_object_files
     from tickforge.sources.documents import current_objects
     from tickforge.sources.tables import read_table
@@ -66,8 +64,18 @@ def test_stored_files_read_back(spark):
 
     folders = sorted(glob.glob(os.path.join(base, "tickforge", "document_store-*", "objects")), key=os.path.getmtime)
     back = read_object_files(spark, folders[-1])
-    nonempty = objects.filter(F.length("body") > 0)
-    assert back.exceptAll(nonempty).count() == 0 and nonempty.exceptAll(back).count() == 0
+    assert back.exceptAll(objects).count() == 0 and objects.exceptAll(back).count() == 0
+
+
+def test_files_without_content_read_back(spark, tmp_path):
+    from tickforge.sources.connectors import read_object_files
+    from tickforge.sources.documents import store_files
+
+    rows = [("a", "x/empty.txt", b""), ("a", "full.txt", b"text"), ("b", "empty.txt", b"")]
+    written = store_files(spark.createDataFrame(rows, "bucket STRING, object_key STRING, body BINARY"), str(tmp_path))
+    assert written.count() == 3
+    back = read_object_files(spark, str(tmp_path)).collect()
+    assert sorted((r["bucket"], r["object_key"], bytes(r["body"])) for r in back) == sorted(rows)
 
 
 def test_approximate_search_keeps_its_recall(spark):

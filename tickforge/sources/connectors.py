@@ -9,10 +9,15 @@ folder for a topic or a database table without touching the operators.
 from __future__ import annotations
 
 import posixpath
+import re
 
+import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Names that Spark takes for its own files.
+_HIDDEN = re.compile(r"(^|/)[_.]")
 
 
 def read_tick_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
@@ -70,18 +75,39 @@ def read_db_table(spark: SparkSession, url: str, table: str, properties: dict[st
     return df.select(*columns) if columns else df
 
 
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(bucket, object_key)`` of the files without content under ``root``, each bucket listed in a task."""
+    filesystem, base = pafs.FileSystem.from_uri(root)
+    buckets = [(f.base_name,) for f in filesystem.get_file_info(pafs.FileSelector(base)) if f.type == pafs.FileType.Directory]
+
+    def listed(batches):
+        for names in batches:
+            for bucket in names["bucket"]:
+                folder = posixpath.join(base, bucket)
+                found = filesystem.get_file_info(pafs.FileSelector(folder, recursive=True))
+                keys = [posixpath.relpath(f.path, folder) for f in found if f.type == pafs.FileType.File and not f.size]
+                yield pd.DataFrame({"bucket": bucket, "object_key": [k for k in keys if not _HIDDEN.search(k)]}, dtype=str)
+
+    return (
+        spark.createDataFrame(buckets, "bucket STRING")
+        .repartition("bucket")
+        .mapInPandas(listed, "bucket STRING, object_key STRING")
+    )
+
+
 def read_object_files(spark: SparkSession, root: str) -> DataFrame:
     """``(bucket, object_key, body)`` for every file stored under ``root``.
 
     The first folder level under ``root`` is the bucket and the rest of the
-    path the key.  Spark's binary file reader skips empty files.
+    path the key.  Names that begin with ``_`` or ``.`` are no objects.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     base = posixpath.normpath(root).rstrip("/") + "/"
     rel = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + base.replace(".", "\\."), "")
-    return files.select(
+    filled = files.select(
         F.regexp_extract(rel, r"^([^/]+)/", 1).alias("bucket"),
         F.regexp_extract(rel, r"^[^/]+/(.*)$", 1).alias("object_key"),
         F.col("content").alias("body"),
     )
-
+    # Spark's reader of binary files skips those without content.
+    return filled.unionByName(_empty_files(spark, root).withColumn("body", F.lit(b"")))
