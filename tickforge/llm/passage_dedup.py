@@ -156,6 +156,8 @@ def without_repeated_passages(
         for batch in batches:
             for doc_id, text, shared in zip(_numbers(batch, 0), batch.column(1), batch.column(2)):
                 whole = text.as_buffer()
+                if len(whole) < length:  # another row with this id is longer
+                    continue
                 runs = _runs(np.frombuffer(whole, np.uint8), length)
                 wanted = np.isin(runs[0], shared.values.to_numpy())
                 names, first, last = (column[wanted] for column in runs)
