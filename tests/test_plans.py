@@ -1,7 +1,7 @@
 """Physical plan shape of the hot jobs."""
 
 from tests.conftest import data_dir
-from tickforge.plans import dashboard, lateness, market, merges
+from tickforge.plans import audits, dashboard, lateness, market, merges
 
 
 def _plan(df) -> str:
@@ -51,3 +51,18 @@ def test_upsert_splits_keys_into_blocks(spark, monkeypatch):
     # for the aggregation; no window partitions the candidates by key.
     assert final.count("ReusedExchange") == 2
     assert final.count("Exchange rangepartitioning(_blk") == 3
+
+
+def _made_up_ticks(spark, folder) -> str:
+    """A folder with a tick table of 20 ticks made up for the test."""
+    value = """concat('{"message_id": ', id, ', "symbol": "ABC", "price": 10.5}') AS value"""
+    feed = spark.range(20).selectExpr(
+        "id AS arrival_id", "0 AS src_partition", "id AS src_offset", "'ABC' AS key", value, "timestamp_seconds(id) AS record_ts"
+    )
+    feed.write.parquet(str(folder / "tick_feed.parquet"))
+    return str(folder)
+
+
+def test_lateness_allowances_do_not_decode_ticks_again(spark, tmp_path):
+    found = audits.lateness_tuning(spark, _made_up_ticks(spark, tmp_path))
+    assert "FileScan" not in _plan(found) and found.count() == 1
