@@ -66,3 +66,10 @@ def _made_up_ticks(spark, folder) -> str:
 def test_lateness_allowances_do_not_decode_ticks_again(spark, tmp_path):
     found = audits.lateness_tuning(spark, _made_up_ticks(spark, tmp_path))
     assert "FileScan" not in _plan(found) and found.count() == 1
+
+
+def test_published_ticks_are_decoded_once(spark, tmp_path, monkeypatch):
+    plans, publish = [], market.publish_envelopes
+    monkeypatch.setattr(market, "publish_envelopes", lambda env, path: (plans.append(_plan(env)), publish(env, path)))
+    assert market.tick_publish(spark, _made_up_ticks(spark, tmp_path)).count() == 20
+    assert "InMemoryTableScan" in plans[0]
