@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tickforge.operators.stored_index import DocumentIndex
+from tickforge.operators.stored_index import DocumentIndex, sampled
 from tickforge.plans import search
 from tickforge.sources.tables import read_table
 
@@ -65,3 +65,13 @@ def test_documents_found(spark, scale, tmp_path):
         found = search.document_search(spark, root, str(tmp_path)).collect()
         assert recall(found, best_documents(chunks, questions)) >= 0.9
     assert DocumentIndex(spark, str(tmp_path / "empty")).search(search._questions(spark, root)).collect() == []
+
+
+def test_only_sampled_rows_leave_their_tasks(spark):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "array(float(id)) AS vec")
+    order = F.xxhash64("id"), F.col("id")
+    due = [r["id"] for r in rows.orderBy(*order).limit(50).collect()]
+    picked = sampled(rows, 50)
+    assert [r["id"] for r in picked.orderBy(*order).collect()] == due
+    assert sampled(rows, 5000).count() == 4000
+    assert sampled(rows.limit(0), 50).count() == 0

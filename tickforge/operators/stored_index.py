@@ -47,6 +47,18 @@ def fit_centroids(points: np.ndarray, count: int, rounds: int = 10) -> np.ndarra
     return centres
 
 
+def sampled(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows whose ids have the smallest hashes.
+
+    The last of them is found among ids alone, so that no task passes on or
+    gathers other columns of rows that are not in the sample.
+    """
+    place = F.struct(F.xxhash64("id").alias("hash"), "id")
+    places = rows.select(place.alias("place")).orderBy("place").limit(count)
+    last = places.agg(F.max("place.hash"), F.max_by("place.id", "place")).first()
+    return rows.where(place <= F.struct(F.lit(last[0]).cast("bigint"), F.lit(last[1]).cast("bigint")))
+
+
 class DocumentIndex:
     """The index in ``folder``; vectors come as ``(id, content, doc_key, vec)``."""
 
@@ -80,7 +92,7 @@ class DocumentIndex:
         new = usable.select("id", "content", "doc_key", F.col("vec").cast("array<float>").alias("vec")).join(held, "id", "left_anti")
         centres = self._centroids()
         if centres is None:
-            sample = new.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vec").toArrow()["vec"]
+            sample = sampled(new, SAMPLE_ROWS).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vec").toArrow()["vec"]
             if not len(sample):
                 return
             lists = min(MOST_LISTS, len(sample), max(1, int(new.count() ** 0.5)))
