@@ -2,6 +2,8 @@
 
 from tests.conftest import data_dir
 from tickforge.plans import audits, dashboard, lateness, market, merges
+from tickforge.sources.tables import read_table
+from tickforge.sources.ticks import parse_tick_records, ticks_and_rejects
 
 
 def _plan(df) -> str:
@@ -73,3 +75,19 @@ def test_published_ticks_are_decoded_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(market, "publish_envelopes", lambda env, path: (plans.append(_plan(env)), publish(env, path)))
     assert market.tick_publish(spark, _made_up_ticks(spark, tmp_path)).count() == 20
     assert "InMemoryTableScan" in plans[0]
+
+
+def test_records_are_parsed_once(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "tick_feed")
+    plan = _plan(parse_tick_records(raw))
+    assert plan.count("RLIKE") == 1  # of the instant's text
+    assert plan.count("schema_of_variant") + plan.count("SchemaOfVariant") == 5  # one for each field
+
+
+def test_texts_of_ticks_are_not_kept_with_them(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "tick_feed")
+    kept, ticks, rejects = ticks_and_rejects(raw)
+    assert kept.where("reason IS NULL AND value IS NOT NULL").isEmpty()
+    assert ticks.count() + rejects.count() == raw.count()
+    assert not rejects.join(raw, ["arrival_id", "value"], "left_semi").isEmpty()
+    kept.unpersist()

@@ -54,7 +54,7 @@ from tickforge.operators.merge import anomaly_rows, firing_anomalies, guarded_me
 from tickforge.sources.daily import DAYS_SCHEMA, DailyTable
 from tickforge.sources.snapshots import SnapshotStore, read_appended
 from tickforge.sources.tables import ANOMALY_TABLE_SCHEMA, CANDLE_TABLE_SCHEMA, RAW_TICK_SCHEMA, read_if_present
-from tickforge.sources.ticks import TICK_COLUMNS, parse_tick_records
+from tickforge.sources.ticks import ticks_and_rejects
 
 _US = 1_000_000
 KEY = ["symbol", "window_start", "window_end"]
@@ -294,9 +294,7 @@ class CandleStream:
         if end_of_input:
             self._flush(batch_id, windows, m_prev, last_slot)
             return
-        parsed = parse_tick_records(raw).persist()
-        ticks = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
-        rejects = parsed.filter(F.col("reason").isNotNull()).select("arrival_id", "reason", "value", "record_ts")
+        parsed, ticks, rejects = ticks_and_rejects(raw)
         # Decode once: this first action fills the cache every later step reads.
         m_batch = ticks.agg(F.max(micros(F.col("event_time"))).alias("m")).first()["m"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.sources.snapshots import read_appended
-from tickforge.sources.ticks import TICK_COLUMNS, parse_tick_records
+from tickforge.sources.ticks import ticks_and_rejects
 from tickforge.streaming.candles import REJECT_SCHEMA, TICK_SCHEMA
 from tickforge.streaming.jobs import TickJob
 
@@ -22,17 +22,9 @@ class TickIngest(TickJob):
     def process(self, raw: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
-        parsed = parse_tick_records(raw).persist()
+        parsed, ticks, rejects = ticks_and_rejects(raw)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        self.store.commit(
-            batch_id,
-            {
-                "ticks": parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS, tag),
-                "rejects": parsed.filter(F.col("reason").isNotNull()).select(
-                    "arrival_id", "reason", "value", "record_ts", tag
-                ),
-            },
-        )
+        self.store.commit(batch_id, {"ticks": ticks.select("*", tag), "rejects": rejects.select("*", tag)})
         parsed.unpersist()
 
     def ticks(self) -> DataFrame:
